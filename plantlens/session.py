@@ -55,11 +55,10 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder name under the shared checkpoint folder for one run of a job."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; set it to a folder every executor can reach "
-            "before running jobs that write intermediate tables or stream checkpoints"
-        )
+    """A fresh folder name for one run of a job, under the cluster's shared checkpoint folder.
+
+    Without a checkpoint folder the session's warehouse folder is used, which
+    on a cluster is shared storage as well.
+    """
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/plantlens/{label}-{uuid.uuid4().hex}"
