@@ -164,6 +164,19 @@ LEFT JOIN (SELECT DISTINCT * FROM auftrag) a ON p.auftragid = a.auftragid
 LEFT JOIN (SELECT DISTINCT * FROM kunde) k ON a.kundeid = k.kundeid
 """
 
+MACHINE_CAPABILITY_COVERAGE_SQL = f"""
+WITH f AS (SELECT DISTINCT maschineid, zahnradtypid FROM maschinenfaehigkeit),
+r AS (SELECT p.zahnradtypid, x.maschineid FROM {_RUNS} x JOIN {_LINES} p ON x.auftragpositionid = p.auftragpositionid)
+SELECT z.zahnradtypid, z.typbezeichnung,
+       (SELECT count(*) FROM f WHERE f.zahnradtypid = z.zahnradtypid) AS capable_machines,
+       (SELECT count(DISTINCT maschineid) FROM r WHERE r.zahnradtypid = z.zahnradtypid) AS producing_machines,
+       (SELECT count(*) FROM r WHERE r.zahnradtypid = z.zahnradtypid) AS runs,
+       (SELECT count(*) FROM r WHERE r.zahnradtypid = z.zahnradtypid
+          AND EXISTS (SELECT 1 FROM f WHERE f.zahnradtypid = r.zahnradtypid AND f.maschineid = r.maschineid))
+          AS runs_on_capable
+FROM (SELECT DISTINCT zahnradtypid, typbezeichnung FROM zahnradtyp) z
+"""
+
 RUN_REASONS = ("null_id", "null_end", "end_before_start", "null_scrap")
 
 
@@ -407,6 +420,47 @@ def production_capability_violations(
     )
 
 
+def machine_capability_coverage(
+    zahnradtyp: DataFrame, maschinenfaehigkeit: DataFrame, produktion: DataFrame, auftrag_position: DataFrame
+) -> DataFrame:
+    """Per gear type: machines listed as capable, machines that made it, its runs and those on a capable machine.
+
+    Runs are counted per (line, machine) first, then per (gear type, machine);
+    that small table meets the capability list and is rolled up per type.
+    """
+    capable = maschinenfaehigkeit.select("maschineid", "zahnradtypid").distinct()
+    per_line = (
+        distinct_runs(produktion, by="auftragpositionid")
+        .groupBy("auftragpositionid", "maschineid")
+        .agg(F.count(F.lit(1)).alias("runs"))
+    )
+    per_pair = (
+        per_line.join(_gear_type_of_line(auftrag_position).where(F.col("zahnradtypid").isNotNull()), "auftragpositionid")
+        .groupBy("zahnradtypid", "maschineid")
+        .agg(F.sum("runs").alias("runs"))
+        .join(capable.withColumn("_capable", F.lit(True)), ["maschineid", "zahnradtypid"], "left")
+    )
+    made = per_pair.groupBy("zahnradtypid").agg(
+        F.count(F.lit(1)).alias("producing_machines"),
+        F.sum("runs").alias("runs"),
+        F.sum(F.when(F.col("_capable"), F.col("runs"))).alias("runs_on_capable"),
+    )
+    listed = capable.groupBy("zahnradtypid").agg(F.count(F.lit(1)).alias("capable_machines"))
+    types = distinct_gear_types(zahnradtyp).select("zahnradtypid", "typbezeichnung").distinct()
+    return (
+        types.join(listed, "zahnradtypid", "left")
+        .join(made, "zahnradtypid", "left")
+        .select(
+            "zahnradtypid",
+            "typbezeichnung",
+            F.coalesce("capable_machines", F.lit(0)).alias("capable_machines"),
+            F.coalesce("producing_machines", F.lit(0)).alias("producing_machines"),
+            F.coalesce("runs", F.lit(0)).alias("runs"),
+            F.coalesce("runs_on_capable", F.lit(0)).alias("runs_on_capable"),
+        )
+    )
+
+
 def production_run_anomalies(produktion: DataFrame) -> DataFrame:
     """Each distinct run once per reason that applies: missing id, end or scrap flag, or end before start."""
     checks = {
@@ -527,6 +581,12 @@ def production_capability_violations_job(spark: SparkSession, root: str) -> Data
     return production_capability_violations(*_t(spark, root, "produktion", "auftrag_position", "maschinenfaehigkeit"))
 
 
+def machine_capability_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return machine_capability_coverage(
+        *_t(spark, root, "zahnradtyp", "maschinenfaehigkeit", "produktion", "auftrag_position")
+    )
+
+
 def production_run_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
     return production_run_anomalies(*_t(spark, root, "produktion"))
 

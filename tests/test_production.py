@@ -21,6 +21,7 @@ CASES = [
     (P.production_capability_violations_job, P.PRODUCTION_CAPABILITY_VIOLATIONS_SQL),
     (P.production_run_anomalies_job, P.PRODUCTION_RUN_ANOMALIES_SQL),
     (P.production_fact_table_job, P.PRODUCTION_FACT_TABLE_SQL),
+    (P.machine_capability_coverage_job, P.MACHINE_CAPABILITY_COVERAGE_SQL),
 ]
 
 
