@@ -10,15 +10,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+EPOCH = "1970-01-01 00:00:00"
 
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zoneless timestamp, on the wall clock.
+
+    Built from the date and the time-of-day fields, which Spark reads from a
+    TIMESTAMP_NTZ without consulting the session time zone; a plain
+    ``timestamp_diff`` would pass through that zone and shift wall times that
+    fall into a daylight-saving gap.
+    """
+    t = col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return (
+        days * F.lit(MICROS_PER_DAY)
+        + F.hour(t).cast("long") * F.lit(MICROS_PER_HOUR)
+        + F.minute(t).cast("long") * F.lit(MICROS_PER_MINUTE)
+        + seconds
+    )
+
+
+def from_wall_micros(us: Column) -> Column:
+    """The zoneless timestamp ``us`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", us, F.lit(EPOCH).cast("timestamp_ntz"))
+
+
 def duration_micros(start: str | Column, end: str | Column) -> Column:
-    """Exact ``end - start`` in microseconds (null when either is null)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    """Exact ``end - start`` in microseconds on the wall clock (null when either is null)."""
+    return wall_micros(end) - wall_micros(start)
 
 
 def micros_to_minutes(micros: Column) -> Column:
@@ -56,8 +83,13 @@ def day_start_closed_right(ts: str | Column) -> Column:
 
 
 def hour_start(ts: str | Column) -> Column:
-    """Start of the whole hour holding ``ts``, as TIMESTAMP_NTZ."""
-    return F.date_trunc("hour", col(ts)).cast("timestamp_ntz")
+    """Start of the whole hour holding ``ts``, as TIMESTAMP_NTZ.
+
+    Computed on the wall clock, so the session time zone (and its
+    daylight-saving jumps) never moves a reading to another hour.
+    """
+    us = wall_micros(ts)
+    return from_wall_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))
 
 
 def ts_literal(value: str) -> Column:

@@ -26,20 +26,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH = "1970-01-01 00:00:00"
-MICROS_PER_MINUTE = 60_000_000
-
-
-def _epoch() -> Column:
-    return F.lit(EPOCH).cast("timestamp_ntz")
+from plantlens.functions.columns import MICROS_PER_MINUTE, from_wall_micros, wall_micros
 
 
 def to_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    """Wall-clock microseconds since 1970-01-01 00:00 (independent of the session time zone)."""
+    return wall_micros(ts)
 
 
 def from_micros(us: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", us, _epoch())
+    return from_wall_micros(us)
 
 
 def _bucket(us: Column, width: int) -> Column:

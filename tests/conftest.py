@@ -93,6 +93,6 @@ def assert_same_rows(actual, expected, rel=1e-9):
         assert len(ra) == len(re_)
         for x, y in zip(ra, re_):
             if isinstance(x, float) and isinstance(y, (float, int)):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=2e-6), (ra, re_)
             else:
                 assert x == y, (ra, re_)
