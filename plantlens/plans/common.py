@@ -42,8 +42,14 @@ def distinct_runs(produktion: DataFrame, by: str | None = None) -> DataFrame:
 
 
 def distinct_gear_types(zahnradtyp: DataFrame) -> DataFrame:
-    return zahnradtyp.distinct()
+    """Gear types as stored: their id never repeats, so the table holds no exact repeats.
+
+    Skipping the de-duplication keeps the join to this small table a plain
+    broadcast straight from the scan, with no shuffle stage in front.
+    """
+    return zahnradtyp
 
 
 def distinct_machines(maschine: DataFrame) -> DataFrame:
-    return maschine.distinct()
+    """Machines as stored: their id never repeats, so the table holds no exact repeats."""
+    return maschine
