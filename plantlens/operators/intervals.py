@@ -72,7 +72,14 @@ def daily_union_micros(
     base = intervals.select(*keys, to_micros(F.col(start)).alias("_s"), to_micros(F.col(end)).alias("_e")).where(
         F.col("_e") > F.col("_s")
     )
-    pieces = split_at_buckets(base, "_s", "_e", width)
+    # Pieces starting at the same instant overlap; only the longest matters.
+    # Collapsing them first (a partial aggregate) bounds each bucket's window
+    # by the distinct start instants in it, however many runs share a bucket.
+    pieces = (
+        split_at_buckets(base, "_s", "_e", width)
+        .groupBy(*keys, "_b", "_ps")
+        .agg(F.max("_pe").alias("_pe"))
+    )
     ordered = Window.partitionBy(*keys, "_b").orderBy("_ps", "_pe").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max("_pe").over(ordered)
     covered = pieces.select(

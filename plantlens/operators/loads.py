@@ -5,12 +5,16 @@ row is checked in a fixed order: a null key part, then the row checks the
 caller passes, then a key held by more than one distinct row. The first
 failing check is the row's ``reason``; accepted rows have none.
 
-Plan shape: the rows are hash-partitioned once on the key. That one shuffle
-serves the de-duplication (an aggregate over all columns is satisfied by a
-partitioning on a subset of them) and the per-key count of distinct rows (a
-window over the key), so neither needs another exchange. Keys are spread by
-hash, so a skewed *column* (one busy sensor, one big customer) does not skew
-the load as long as the key itself varies.
+Plan shape, chosen for skewed input:
+
+* Repeats are removed first by an aggregate over the whole row, which Spark
+  partially applies inside each task before the shuffle - so even a group of
+  copies holding a large share of the table is one row by the time it moves.
+* Rows with a null key part are rejected as they are; they never enter the
+  per-key step, so a flood of id-less rows cannot pile up in one task.
+* The remaining distinct rows are counted per key with a window. A key's
+  partition holds only the distinct versions of one record (one sensor at one
+  instant, one run id), so it stays small however skewed other columns are.
 """
 
 from __future__ import annotations
@@ -41,13 +45,16 @@ def classify_rows(
     """
     keys = list(keys)
     cols = raw.columns
-    rows = raw.repartition(*keys).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    incomplete = rows.where(any_null(keys)).select(*cols, F.lit(NULL_KEY).alias("reason"), "_copies")
     variants = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    reason = F.when(any_null(keys), F.lit(NULL_KEY))
+    reason = None
     for name, failing in row_checks:
-        reason = reason.when(failing, F.lit(name))
-    reason = reason.when(variants > 1, F.lit(conflict_reason))
-    return rows.select(*cols, reason.alias("reason"), "_copies")
+        reason = F.when(failing, F.lit(name)) if reason is None else reason.when(failing, F.lit(name))
+    duplicate = variants > 1
+    reason = F.when(duplicate, F.lit(conflict_reason)) if reason is None else reason.when(duplicate, F.lit(conflict_reason))
+    complete = rows.where(~any_null(keys)).select(*cols, reason.alias("reason"), "_copies")
+    return complete.unionByName(incomplete)
 
 
 @dataclass

@@ -7,12 +7,12 @@ rows as the whole table would; projecting first keeps the shuffle narrow.
 ``produktion`` can hold different rows under one id (and rows without one),
 so its runs are always de-duplicated on the whole row.
 
-``by`` names the key the next join or aggregate uses. The rows are then
-hash-partitioned on that key *before* de-duplication: an aggregate over all
-columns is satisfied by a partitioning on a subset of them, so the
-de-duplication, the per-key aggregate and the join all reuse one shuffle
-instead of shuffling the table once per step. Use it only for keys that are
-not heavily skewed (line and order ids), never for a customer or machine id.
+De-duplication is a plain ``distinct``: Spark first removes repeats inside
+each task (map-side partial aggregation) and then shuffles on the whole row.
+A group of copies - even one holding a large share of the table - is
+therefore collapsed before it is shuffled, and distinct rows spread evenly
+whatever their key. Partitioning on a join key first would skip that
+map-side step and send every copy, and every row of a hot key, to one task.
 """
 
 from __future__ import annotations
@@ -20,25 +20,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def _distinct(df: DataFrame, by: str | None) -> DataFrame:
-    return (df.repartition(by) if by else df).distinct()
-
-
 def distinct_customers(kunde: DataFrame, *cols: str) -> DataFrame:
     return kunde.select("kundeid", *cols).distinct()
 
 
-def distinct_orders(auftrag: DataFrame, *cols: str, by: str | None = None) -> DataFrame:
-    return _distinct(auftrag.select("auftragid", *cols), by)
+def distinct_orders(auftrag: DataFrame, *cols: str) -> DataFrame:
+    return auftrag.select("auftragid", *cols).distinct()
 
 
-def distinct_lines(auftrag_position: DataFrame, *cols: str, by: str | None = None) -> DataFrame:
-    return _distinct(auftrag_position.select("auftragpositionid", *cols), by)
+def distinct_lines(auftrag_position: DataFrame, *cols: str) -> DataFrame:
+    return auftrag_position.select("auftragpositionid", *cols).distinct()
 
 
-def distinct_runs(produktion: DataFrame, by: str | None = None) -> DataFrame:
+def distinct_runs(produktion: DataFrame) -> DataFrame:
     """Production runs with exact repeats once; the whole row is the identity."""
-    return _distinct(produktion, by)
+    return produktion.distinct()
 
 
 def distinct_gear_types(zahnradtyp: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ are planned as broadcast hash joins from Spark's own size estimate, with no
 shuffle of the run table. The run-to-line join is between two large tables:
 where the report only needs per-line numbers, runs are first aggregated per
 ``auftragpositionid`` - which is also the join's shuffle key, so the partial
-aggregate shrinks what is shuffled and the join reuses that partitioning.
+aggregate shrinks what is shuffled and the join reuses that partitioning. A
+line or customer that holds a large share of the runs is split by adaptive
+execution's skew-join handling rather than sent to one task.
 Machine 1 holds about a third of all runs; every per-machine count is a
 partial aggregate, so that skew never reaches one task.
 """
@@ -181,7 +183,7 @@ RUN_REASONS = ("null_id", "null_end", "end_before_start", "null_scrap")
 
 
 def _gear_type_of_line(auftrag_position: DataFrame) -> DataFrame:
-    return distinct_lines(auftrag_position, "zahnradtypid", by="auftragpositionid")
+    return distinct_lines(auftrag_position, "zahnradtypid")
 
 
 def production_trace(
@@ -193,7 +195,7 @@ def production_trace(
     (broadcast) before the one large join, so rows that would drop out are
     gone before anything is shuffled.
     """
-    runs = distinct_runs(produktion, by="auftragpositionid").select("produktionid", "auftragpositionid", "maschineid")
+    runs = distinct_runs(produktion).select("produktionid", "auftragpositionid", "maschineid")
     runs = runs.join(distinct_machines(maschine).select("maschineid", "hersteller"), "maschineid")
     lines = _gear_type_of_line(auftrag_position).join(
         distinct_gear_types(zahnradtyp).select("zahnradtypid", "typbezeichnung"), "zahnradtypid"
@@ -218,7 +220,7 @@ def _good_runs_with_type_name(
 ) -> DataFrame:
     """Non-scrap runs with the exact name of their line's gear type and duration in microseconds."""
     runs = (
-        distinct_runs(produktion, by="auftragpositionid")
+        distinct_runs(produktion)
         .where(is_false("ausschuss"))
         .select("auftragpositionid", duration_micros("startzeit", "endzeit").alias("us"))
     )
@@ -290,7 +292,7 @@ def scrap_rate_by_gear_type(produktion: DataFrame, auftrag_position: DataFrame)
     Runs are counted per line first (the join key), then per gear type.
     """
     per_line = _scrap_counts(
-        distinct_runs(produktion, by="auftragpositionid").where(F.col("ausschuss").isNotNull()), ["auftragpositionid"]
+        distinct_runs(produktion).where(F.col("ausschuss").isNotNull()), ["auftragpositionid"]
     )
     lines = _gear_type_of_line(auftrag_position).where(F.col("zahnradtypid").isNotNull())
     return (
@@ -317,7 +319,7 @@ def machine_daily_runs(produktion: DataFrame) -> DataFrame:
 def _good_finished_runs_per_line(produktion: DataFrame) -> DataFrame:
     """Per order line: non-scrap runs with an end, and the exact sum of their microseconds."""
     return (
-        distinct_runs(produktion, by="auftragpositionid")
+        distinct_runs(produktion)
         .where(is_false("ausschuss") & F.col("endzeit").isNotNull())
         .groupBy("auftragpositionid")
         .agg(F.count(F.lit(1)).alias("runs"), F.sum(duration_micros("startzeit", "endzeit")).alias("us"))
@@ -326,7 +328,7 @@ def _good_finished_runs_per_line(produktion: DataFrame) -> DataFrame:
 
 def production_vs_plan(auftrag_position: DataFrame, produktion: DataFrame) -> DataFrame:
     """Per order line with a plan: planned minutes against the total minutes of its non-scrap runs."""
-    lines = distinct_lines(auftrag_position, "geplanteproduktionsdauer", by="auftragpositionid").where(
+    lines = distinct_lines(auftrag_position, "geplanteproduktionsdauer").where(
         F.col("geplanteproduktionsdauer").isNotNull()
     )
     actual = micros_to_minutes(F.col("us"))
@@ -372,7 +374,7 @@ def customer_production_summary(
     """
     us = duration_micros("startzeit", "endzeit")
     per_line = (
-        distinct_runs(produktion, by="auftragpositionid")
+        distinct_runs(produktion)
         .groupBy("auftragpositionid")
         .agg(
             F.count(F.lit(1)).alias("runs"),
@@ -383,12 +385,12 @@ def customer_production_summary(
     )
     sums = [F.sum(c).alias(c) for c in ("runs", "scrap_runs", "us", "timed")]
     per_order = (
-        per_line.join(distinct_lines(auftrag_position, "auftragid", by="auftragpositionid"), "auftragpositionid")
+        per_line.join(distinct_lines(auftrag_position, "auftragid"), "auftragpositionid")
         .groupBy("auftragid")
         .agg(*sums)
     )
     per_customer = (
-        per_order.join(distinct_orders(auftrag, "kundeid", by="auftragid"), "auftragid")
+        per_order.join(distinct_orders(auftrag, "kundeid"), "auftragid")
         .groupBy("kundeid")
         .agg(*[F.sum(c).alias(c) for c in ("runs", "scrap_runs", "us", "timed")])
     )
@@ -406,7 +408,7 @@ def production_capability_violations(
 ) -> DataFrame:
     """Per (machine, gear type) not listed as capable: runs made anyway, and scrap runs among them."""
     per_line = (
-        distinct_runs(produktion, by="auftragpositionid")
+        distinct_runs(produktion)
         .groupBy("auftragpositionid", "maschineid")
         .agg(F.count(F.lit(1)).alias("runs"), F.count_if(is_true("ausschuss")).alias("scrap_runs"))
     )
@@ -430,7 +432,7 @@ def machine_capability_coverage(
     """
     capable = maschinenfaehigkeit.select("maschineid", "zahnradtypid").distinct()
     per_line = (
-        distinct_runs(produktion, by="auftragpositionid")
+        distinct_runs(produktion)
         .groupBy("auftragpositionid", "maschineid")
         .agg(F.count(F.lit(1)).alias("runs"))
     )
@@ -494,11 +496,11 @@ def production_fact_table(
         distinct_customers(kunde, "name").withColumnRenamed("name", "kundenname"), "kundeid", "left"
     )
     lines = (
-        distinct_lines(auftrag_position, "zahnradtypid", "bestelltemenge", "auftragid", by="auftragpositionid")
+        distinct_lines(auftrag_position, "zahnradtypid", "bestelltemenge", "auftragid")
         .join(distinct_gear_types(zahnradtyp).select("zahnradtypid", "typbezeichnung"), "zahnradtypid", "left")
         .join(orders, "auftragid", "left")
     )
-    runs = distinct_runs(produktion, by="auftragpositionid").join(
+    runs = distinct_runs(produktion).join(
         distinct_machines(maschine).select("maschineid", "hersteller"), "maschineid", "left"
     )
     return runs.join(lines, "auftragpositionid", "left").select(
