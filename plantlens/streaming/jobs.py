@@ -295,6 +295,8 @@ def read_hourly_stats(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 __all__ = [
+    "PartitionedOutput",
+    "RecomputeSink",
     "ingest_measurements",
     "ingest_runs",
     "maintain_machine_load",

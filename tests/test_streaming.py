@@ -105,3 +105,27 @@ def test_watermarked_hours_never_exceed_the_batch_counts(spark, tmp_path, latene
     }
     assert streamed
     assert all(n <= exact[k] for k, n in streamed.items())
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    """A batch re-run after a failure (same batch id, same rows) leaves the tables as they were."""
+    root = scale_dir("odd")
+    raw = read_table(spark, root, "measurements")
+    sensors = read_table(spark, root, "sensor_definitions")
+    state = str(tmp_path / "state")
+    paths = jobs._paths(state)
+    sink = jobs.RecomputeSink(
+        paths["stage"],
+        jobs.MEASUREMENTS,
+        "day",
+        jobs.calendar_day("timestamp"),
+        jobs.T.DateType(),
+        [jobs.PartitionedOutput(paths["readings"], jobs._classified_readings(sensors))],
+    )
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    sink(first, 0)
+    sink(second, 1)
+    once = spark_rows(jobs.read_ingested_readings(spark, state))
+    sink(second, 1)
+    assert_same_rows(spark_rows(jobs.read_ingested_readings(spark, state)), once)
+    assert_same_rows(once, spark_rows(L.load_measurements(raw, sensors).accepted))
