@@ -20,6 +20,7 @@ from plantlens.operators.loads import LoadResult, classify_rows, write_load
 from plantlens.plans.sensor_quality import defined_sensors
 from plantlens.sources.schemas import SCHEMAS
 from plantlens.sources.tables import read_table
+from plantlens.sources.writers import append_rows
 
 SENSOR = ["data_source", "address"]
 READING_KEY = ["data_source", "address", "timestamp"]
@@ -291,10 +292,10 @@ def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 60) -> DataFra
 
 
 def append_backfilled_runs(produktion: DataFrame, run_table_path: str) -> None:
-    """Append the runs that received new ids to the run table."""
-    filled = backfill_run_ids(produktion)
-    new = filled.join(produktion.where(F.col("produktionid").isNotNull()).select("produktionid"), "produktionid", "left_anti")
-    new.write.mode("append").parquet(run_table_path)
+    """Append the runs that received new ids (those above the previous largest id) to the run table."""
+    largest = F.coalesce(produktion.agg(F.max("produktionid")).scalar(), F.lit(0).cast("long"))
+    new = backfill_run_ids(produktion).where(F.col("produktionid") > largest)
+    append_rows(new, run_table_path, SCHEMAS["produktion"])
 
 
 # -- jobs: (spark, root) -> DataFrame over the plant tables under ``root`` --

@@ -252,6 +252,22 @@ def result_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
 
 
+def period_positional_report(
+    measurements: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END
+) -> tuple[DataFrame, int]:
+    """Positional period statistics ordered by sensor, with the number of result rows."""
+    stats = sensor_period_stats_positional(measurements, start, end)
+    return stats, result_count(stats)
+
+
+def daily_positional_report(
+    measurements: DataFrame, start: str = MONTH_START, end: str = MONTH_END
+) -> tuple[DataFrame, int]:
+    """Positional per-day statistics ordered by day and sensor, with the number of result rows."""
+    stats = sensor_daily_stats_positional(measurements, start, end)
+    return stats, result_count(stats)
+
+
 # -- jobs: (spark, root) -> DataFrame over the plant tables under ``root`` --
 
 
