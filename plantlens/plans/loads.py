@@ -257,7 +257,7 @@ def write_dimensions(results: dict[str, LoadResult], root: str, quarantine_root:
 RUN_ORDER = ["startzeit", "endzeit", "auftragpositionid", "maschineid", "ausschuss"]
 
 
-def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 1) -> DataFrame:
     """Every distinct run, those without an id numbered M+1 ... M+k after the largest id M.
 
     Numbering follows (startzeit, endzeit, auftragpositionid, maschineid,
@@ -268,7 +268,10 @@ def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 60) -> DataFra
     Instead the runs are cut into start-time buckets: each bucket is numbered
     in its own window, and its offset is the number of id-less runs in all
     earlier buckets, from a running sum over the per-bucket counts (one row
-    per bucket). M is a scalar subquery, not a value pulled to the driver.
+    per bucket). Runs start on whole minutes, so one-minute buckets keep each
+    numbering window to the runs of one start minute, while the counts table
+    stays bounded by the minutes in the data's time span, not by its rows.
+    M is a scalar subquery, not a value pulled to the driver.
     """
     rows = produktion.distinct()
     largest = F.coalesce(rows.agg(F.max("produktionid")).scalar(), F.lit(0).cast("long"))
