@@ -95,7 +95,7 @@ def production_duration_prediction(
             VectorAssembler(
                 inputCols=["f_type_i", "f_machine_i", "f_quantity", "f_planned", "f_hour"], outputCol="features"
             ),
-            GBTRegressor(maxIter=60, maxDepth=5, maxBins=64, seed=7),
+            GBTRegressor(maxIter=20, maxDepth=5, stepSize=0.3, maxBins=64, seed=7),
         ]
     )
     model = pipeline.fit(train)
