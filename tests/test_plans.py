@@ -14,11 +14,12 @@ from plantlens.plans import (
     manufacturing_audits,
     orders,
     production,
+    sensor_drift,
     sensor_quality,
     sensor_stats,
 )
 
-MODULES = [sensor_stats, sensor_quality, loads, orders, production, machine_time, manufacturing_audits]
+MODULES = [sensor_stats, sensor_drift, sensor_quality, loads, orders, production, machine_time, manufacturing_audits]
 JOBS = sorted(
     (getattr(m, name) for m in MODULES for name in dir(m) if name.endswith("_job")), key=lambda j: j.__name__
 )
