@@ -128,23 +128,32 @@ def _run_bucket(buckets: int = RUN_BUCKETS):
 
 
 def ingest_runs(
-    spark: SparkSession, folder: str, file_glob: str, state_root: str, *, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str,
+    state_root: str,
+    *,
+    buckets: int = RUN_BUCKETS,
+    max_files_per_batch: int | None = None,
 ) -> None:
     """Stream production runs into the run table keyed by produktionid.
 
     Rows that can conflict share a produktionid, so the staging and run
     tables are partitioned by a hash bucket of the id; each batch recomputes
     the buckets it touched. Runs without an id stay in the table with reason
-    ``missing_id`` until the id backfill gives them one.
+    ``missing_id`` until the id backfill gives them one. More ``buckets``
+    make small batches cheaper (fewer staged runs re-read per batch); keep
+    the number fixed for the life of a state folder.
     """
     paths = _paths(state_root)
 
     def compute(rows: DataFrame) -> DataFrame:
         classified = load_runs(rows.select(*PRODUKTION.fieldNames())).classified
-        return classified.select(*PRODUKTION.fieldNames(), "reason", _run_bucket().alias("_bucket"))
+        return classified.select(*PRODUKTION.fieldNames(), "reason", _run_bucket(buckets).alias("_bucket"))
 
     sink = RecomputeSink(
-        paths["stage"], PRODUKTION, "_bucket", _run_bucket(), T.LongType(), [PartitionedOutput(paths["runs"], compute)]
+        paths["stage"], PRODUKTION, "_bucket", _run_bucket(buckets), T.LongType(),
+        [PartitionedOutput(paths["runs"], compute)],
     )
     run_to_completion(table_stream(spark, folder, PRODUKTION, file_glob, max_files_per_batch), sink, paths["checkpoint"])
 
