@@ -40,13 +40,6 @@ def key_violations(df: DataFrame, keys: Sequence[str], *, with_distinct_rows: bo
     return grouped.where((F.col("rows") > 1) | any_null(keys))
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def orphan_keys(
     child: DataFrame,
     child_keys: Sequence[str],

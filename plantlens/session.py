@@ -45,15 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
 
 
-def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    root = checkpoint_root(spark)
-    if root:
-        return root
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name for one run of a job, under the cluster's shared checkpoint folder.
 

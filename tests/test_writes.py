@@ -62,3 +62,22 @@ def test_positional_reports_count_their_rows(spark):
     for report in (S.period_positional_report, S.daily_positional_report):
         df, n = report(m)
         assert n == df.count() > 0
+
+
+def test_generated_readings_and_sensor_list_are_written_by_day_and_replaced(spark, tmp_path):
+    from plantlens.plans import generate as G
+
+    sensors = read_table(spark, scale_dir("sf0.001"), "sensor_definitions")
+    readings = G.generate_measurements(sensors, t0="2020-01-22 00:00:00", t1="2020-01-23 23:59:59", step_seconds=60)
+    path = str(tmp_path / "generated")
+    G.write_generated_measurements(readings, path)
+    G.write_generated_measurements(readings, path)
+    back = spark.read.parquet(path)
+    assert back.count() == 2 * 24 * 60
+    assert {p.name for p in (tmp_path / "generated").iterdir() if p.name.startswith("day=")} == {
+        "day=2020-01-22",
+        "day=2020-01-23",
+    }
+    result = L.load_sensor_definitions(sensors)
+    L.write_sensor_definitions(result, str(tmp_path / "sensors"), str(tmp_path / "sensor_quarantine"))
+    assert spark.read.parquet(str(tmp_path / "sensors")).count() == result.accepted.count()
