@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlens.functions.columns import MICROS_PER_MINUTE, from_wall_micros, wall_micros
+from plantlens.session import materialize
 
 
 def to_micros(ts: Column) -> Column:
@@ -160,6 +161,10 @@ def busy_periods(
         .agg(F.sum("_ev.ns").alias("_ns"), F.sum("_ev.ne").alias("_ne"))
         .withColumn("_b", _bucket(F.col("_t"), width))
     )
+    # Both passes read the events; partition them once on (key, bucket) - the
+    # key of every later window and summary - and materialize them, so the
+    # upstream work runs once and the per-bucket steps need no new shuffle.
+    events = materialize(events.repartition(*keys, "_b"))
 
     by_key = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)

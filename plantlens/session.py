@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,3 +53,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """
     root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/plantlens/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and continue from the written rows.
+
+    For an intermediate result that several branches of one plan consume:
+    each branch reads the written rows instead of recomputing them, the
+    written rows keep their partitioning (so later steps on the same key need
+    no new shuffle), and the lineage is cut, so a lost executor does not
+    replay the whole upstream job. Without a checkpoint folder the DataFrame
+    is returned unchanged and Spark recomputes it per branch.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
