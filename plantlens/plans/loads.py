@@ -274,7 +274,8 @@ def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 1) -> DataFram
     M is a scalar subquery, not a value pulled to the driver.
     """
     rows = produktion.distinct()
-    largest = F.coalesce(rows.agg(F.max("produktionid")).scalar(), F.lit(0).cast("long"))
+    # Repeats do not change a maximum, so M comes straight from the raw rows.
+    largest = F.coalesce(produktion.agg(F.max("produktionid")).scalar(), F.lit(0).cast("long"))
     width = bucket_minutes * MICROS_PER_MINUTE
     bucket = F.floor(to_micros(F.col("startzeit")) / F.lit(width)).cast("long")
     missing = rows.where(F.col("produktionid").isNull()).withColumn("_b", bucket)
