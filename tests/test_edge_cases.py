@@ -1,4 +1,8 @@
-"""Edge cases built by hand: gap boundaries, several anomaly reasons, id order, load reasons."""
+"""Edge cases built by hand: gap boundaries, several anomaly reasons, id order, load reasons.
+
+Rows built in this file (names, addresses, padded or zero-prefixed ids, times) are made up
+for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Hand-built cases with known answers: quantile rules, midnight readings and a small plant."""
+"""Hand-built cases with known answers: quantile rules, midnight readings and a small plant.
+
+Rows built in this file (names, addresses, padded or zero-prefixed ids, times) are made up
+for the tests.
+"""
 
 from __future__ import annotations
 

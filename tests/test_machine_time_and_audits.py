@@ -1,4 +1,8 @@
-"""Machine-time interval reports and manufacturing key audits against reference SQL."""
+"""Machine-time interval reports and manufacturing key audits against reference SQL.
+
+Rows built in this file (names, addresses, padded or zero-prefixed ids, times) are made up
+for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Range join against the computed-day plan, and by-name appends to typed tables."""
+"""Range join against the computed-day plan, and by-name appends to typed tables.
+
+Rows built in this file (names, addresses, padded or zero-prefixed ids, times) are made up
+for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Weekly sensor drift against reference SQL, and the week boundary on hand-built rows."""
+"""Weekly sensor drift against reference SQL, and the week boundary on hand-built rows.
+
+Rows built in this file (names, addresses, padded or zero-prefixed ids, times) are made up
+for the tests.
+"""
 
 from __future__ import annotations
 
