@@ -1,6 +1,7 @@
 """Reusable column expressions."""
 
 from plantlens.functions.columns import (
+    bucket_start,
     calendar_day,
     date_literal,
     day_start,
@@ -14,9 +15,11 @@ from plantlens.functions.columns import (
     micros_to_minutes,
     ratio,
     ts_literal,
+    wall_micros,
 )
 
 __all__ = [
+    "bucket_start",
     "calendar_day",
     "date_literal",
     "day_start",
@@ -30,4 +33,5 @@ __all__ = [
     "micros_to_minutes",
     "ratio",
     "ts_literal",
+    "wall_micros",
 ]

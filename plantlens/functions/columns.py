@@ -82,14 +82,19 @@ def day_start_closed_right(ts: str | Column) -> Column:
     return day_start(F.timestamp_add("MICROSECOND", F.lit(-1), col(ts)))
 
 
-def hour_start(ts: str | Column) -> Column:
-    """Start of the whole hour holding ``ts``, as TIMESTAMP_NTZ.
+def bucket_start(ts: str | Column, width_micros: int) -> Column:
+    """Start of the fixed-width bucket (aligned to 1970-01-01 00:00) holding ``ts``, as TIMESTAMP_NTZ.
 
     Computed on the wall clock, so the session time zone (and its
-    daylight-saving jumps) never moves a reading to another hour.
+    daylight-saving jumps) never moves a reading to another bucket.
     """
     us = wall_micros(ts)
-    return from_wall_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))
+    return from_wall_micros(us - F.pmod(us, F.lit(width_micros)))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """Start of the whole hour holding ``ts``, as TIMESTAMP_NTZ."""
+    return bucket_start(ts, MICROS_PER_HOUR)
 
 
 def ts_literal(value: str) -> Column:

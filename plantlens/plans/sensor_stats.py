@@ -16,7 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlens.functions.columns import calendar_day, day_start, day_start_closed_right, hour_start, ts_literal
+from plantlens.functions.columns import (
+    MICROS_PER_HOUR,
+    bucket_start,
+    calendar_day,
+    day_start,
+    day_start_closed_right,
+    ts_literal,
+)
 from plantlens.operators.quantiles import approximate_stats, interpolated_stats, positional_stats
 from plantlens.sources.tables import read_table
 
@@ -175,14 +182,11 @@ def sensor_daily_stats_positional(
 
 
 def sensor_hourly_stats(measurements: DataFrame, width_hours: int = 1) -> DataFrame:
-    """Per sensor and window [w, w + width) at whole hours over the whole table."""
+    """Per sensor and window [w, w + width) over the whole table, windows aligned to whole hours
+    counted from 1970-01-01 00:00."""
     ts = F.col("timestamp")
     rows = distinct_readings(measurements.where(ts.isNotNull()))
-    if width_hours == 1:
-        window_start = hour_start(ts)
-    else:
-        window_start = F.window(ts, f"{width_hours} hours").start.cast("timestamp_ntz")
-    rows = rows.withColumn("window_start", window_start)
+    rows = rows.withColumn("window_start", bucket_start(ts, width_hours * MICROS_PER_HOUR))
     return interpolated_stats(rows, ["window_start", *SENSOR])
 
 

@@ -28,3 +28,18 @@ def test_same_result_in_any_session_zone(spark, job):
             assert_same_rows(spark_rows(job(spark, root)), expected)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_wider_windows_partition_every_reading(spark):
+    from plantlens.sources.tables import read_table
+
+    m = read_table(spark, scale_dir("odd"), "measurements")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        wide = S.sensor_hourly_stats(m, width_hours=3)
+        starts = {r.window_start for r in wide.select("window_start").distinct().collect()}
+        assert all(s.minute == 0 and (s.hour % 3) == 0 for s in starts)
+        total = wide.agg({"count": "sum"}).first()[0]
+        assert total == S.distinct_readings(m.where("timestamp IS NOT NULL")).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
