@@ -255,7 +255,11 @@ def hourly_stats_watermarked(
     """Hourly per-sensor counts and means, each hour closed once the watermark passes it.
 
     Readings later than ``lateness_hours`` behind the newest reading seen are
-    dropped; exact repeats within the allowance count once. State for an hour
+    dropped; exact repeats within the allowance count once. Because the
+    de-duplication and the aggregation are chained stateful steps, Spark
+    judges lateness against the watermark of the previous micro-batch, so a
+    row is dropped from the batch after the one that moved the watermark past
+    it. State for an hour
     is freed when the hour closes, so state stays bounded on an endless
     stream. Closed hours are appended to a Parquet table.
     """

@@ -129,3 +129,37 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     sink(second, 1)
     assert_same_rows(spark_rows(jobs.read_ingested_readings(spark, state)), once)
     assert_same_rows(once, spark_rows(L.load_measurements(raw, sensors).accepted))
+
+
+def test_watermark_counts_late_rows_within_the_allowance_and_drops_later_ones(spark, tmp_path):
+    """Readings made up for the test, one file per micro-batch."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    def write(name, rows):
+        table = pa.table(
+            {
+                "address": pa.array([r[0] for r in rows], pa.string()),
+                "data_source": pa.array([r[1] for r in rows], pa.string()),
+                "timestamp": pa.array([r[2] for r in rows], pa.timestamp("us")),
+                "value": pa.array([r[3] for r in rows], pa.int32()),
+            }
+        )
+        pq.write_table(table, str(tmp_path / "in" / name))
+
+    (tmp_path / "in").mkdir()
+    def t(h, m=0):
+        return dt.datetime(2025, 3, 1, h, m)
+
+    write("r-000.parquet", [("1", "opcua", t(10, 15), 1), ("1", "opcua", t(11, 10), 2), ("1", "opcua", t(12), 3)])
+    write("r-001.parquet", [("1", "opcua", t(11, 50), 7)])
+    write("r-002.parquet", [("1", "opcua", t(9, 30), 4), ("1", "opcua", t(11, 30), 5)])
+    write("r-003.parquet", [("1", "opcua", t(15), 6)])
+    state = str(tmp_path / "state")
+    jobs.hourly_stats_watermarked(spark, str(tmp_path / "in"), "r-*.parquet", state, lateness_hours=1, max_files_per_batch=1)
+    got = {r.window_start.hour: r["count"] for r in jobs.read_hourly_stats(spark, state).collect()}
+    assert got.get(9) is None  # 2.5 hours late: dropped
+    assert got[11] == 3  # the reading half an hour late still counts
+    assert got[10] == 1 and got[12] == 1
+    assert 15 not in got  # still open: the watermark has not passed it
