@@ -26,7 +26,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlens.functions.columns import MICROS_PER_MINUTE, from_wall_micros, wall_micros
+from plantlens.functions.columns import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    from_wall_micros,
+    wall_micros,
+)
 from plantlens.session import materialize
 
 
@@ -61,26 +67,33 @@ def split_at_buckets(df: DataFrame, start_us: str, end_us: str, width: int) -> D
 
 
 def daily_union_micros(
-    intervals: DataFrame, keys: Sequence[str], start: str, end: str, bucket_minutes: int = 60
+    intervals: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    bucket_minutes: int = 60,
+    hours: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Per key and calendar day: length in microseconds of the union of [start, end) within the day.
 
-    Overlapping intervals count once. ``bucket_minutes`` must divide a day.
-    Returns ``keys``, ``day`` and ``busy_us`` for days with a positive union.
+    Overlapping intervals count once. ``bucket_minutes`` must divide an hour.
+    With ``hours=(first, last)`` only the part of each day from ``first:00``
+    to ``last:00`` counts. Returns ``keys``, ``day`` and ``busy_us`` for days
+    with a positive union.
     """
     keys = list(keys)
     width = bucket_minutes * MICROS_PER_MINUTE
     base = intervals.select(*keys, to_micros(F.col(start)).alias("_s"), to_micros(F.col(end)).alias("_e")).where(
         F.col("_e") > F.col("_s")
     )
+    pieces = split_at_buckets(base, "_s", "_e", width)
+    if hours is not None:
+        hour_of_day = F.floor(F.pmod(F.col("_b") * F.lit(width), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR))
+        pieces = pieces.where((hour_of_day >= hours[0]) & (hour_of_day < hours[1]))
     # Pieces starting at the same instant overlap; only the longest matters.
     # Collapsing them first (a partial aggregate) bounds each bucket's window
     # by the distinct start instants in it, however many runs share a bucket.
-    pieces = (
-        split_at_buckets(base, "_s", "_e", width)
-        .groupBy(*keys, "_b", "_ps")
-        .agg(F.max("_pe").alias("_pe"))
-    )
+    pieces = pieces.groupBy(*keys, "_b", "_ps").agg(F.max("_pe").alias("_pe"))
     ordered = Window.partitionBy(*keys, "_b").orderBy("_ps", "_pe").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max("_pe").over(ordered)
     covered = pieces.select(

@@ -1,4 +1,4 @@
-"""How machines spent their time: busy periods, daily utilization and overlapping runs.
+"""How machines spent their time: busy periods, daily utilization, overlapping runs and idle time.
 
 Runs are intervals on a machine's timeline. Runs without an end, or ending
 before they start, have no interval and are left out. The interval work is
@@ -86,6 +86,36 @@ SELECT maschineid, CAST(day AS DATE) AS day, max(level) AS peak_runs FROM x GROU
 """
 
 
+MACHINE_IDLE_TIME_SQL = """
+WITH r AS (SELECT DISTINCT * FROM produktion WHERE endzeit IS NOT NULL AND endzeit > startzeit),
+d AS (
+    SELECT maschineid, startzeit, endzeit,
+           unnest(generate_series(CAST(CAST(startzeit AS DATE) AS TIMESTAMP),
+                                  CAST(CAST(endzeit - INTERVAL 1 MICROSECOND AS DATE) AS TIMESTAMP),
+                                  INTERVAL 1 DAY)) AS day
+    FROM r
+),
+p AS (
+    SELECT maschineid, CAST(day AS DATE) AS day, greatest(startzeit, day + INTERVAL 6 HOUR) AS ps,
+           least(endzeit, day + INTERVAL 22 HOUR) AS pe
+    FROM d
+),
+q AS (SELECT * FROM p WHERE pe > ps),
+o AS (
+    SELECT *, max(pe) OVER (PARTITION BY maschineid, day ORDER BY ps, pe
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+    FROM q
+),
+u AS (
+    SELECT maschineid, day,
+           sum(greatest(epoch_us(pe) - epoch_us(greatest(ps, coalesce(reach, ps))), 0)) / 60000000.0 AS busy_minutes
+    FROM o GROUP BY maschineid, day
+)
+SELECT maschineid, day, busy_minutes, 960.0 - busy_minutes AS idle_minutes, (960.0 - busy_minutes) / 960.0 AS idle_share
+FROM u WHERE busy_minutes > 0
+"""
+
+
 def machine_busy_periods(produktion: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Per machine: maximal periods in which its runs [start, end] overlap or touch, transitively."""
     runs = distinct_runs(produktion).where(
@@ -115,6 +145,23 @@ def machine_peak_concurrency(produktion: DataFrame, bucket_minutes: int = 60) ->
     )
 
 
+def machine_idle_time(produktion: DataFrame, first_hour: int = 6, last_hour: int = 22) -> DataFrame:
+    """Per machine and calendar day with any run inside the production window [first_hour:00, last_hour:00):
+    minutes in the window with a run in progress, minutes without one, and the idle share of the window."""
+    runs = distinct_runs(produktion).where(F.col("endzeit").isNotNull() & (F.col("endzeit") > F.col("startzeit")))
+    busy = daily_union_micros(runs, ["maschineid"], "startzeit", "endzeit", hours=(first_hour, last_hour))
+    window = float((last_hour - first_hour) * 60)
+    minutes = F.col("busy_us").cast("double") / F.lit(float(MICROS_PER_MINUTE))
+    idle = F.lit(window) - minutes
+    return busy.select(
+        "maschineid",
+        "day",
+        minutes.alias("busy_minutes"),
+        idle.alias("idle_minutes"),
+        (idle / F.lit(window)).alias("idle_share"),
+    )
+
+
 # -- jobs: (spark, root) -> DataFrame over the plant tables under ``root`` --
 
 
@@ -128,3 +175,7 @@ def machine_daily_utilization_job(spark: SparkSession, root: str) -> DataFrame:
 
 def machine_peak_concurrency_job(spark: SparkSession, root: str) -> DataFrame:
     return machine_peak_concurrency(read_table(spark, root, "produktion"))
+
+
+def machine_idle_time_job(spark: SparkSession, root: str) -> DataFrame:
+    return machine_idle_time(read_table(spark, root, "produktion"))

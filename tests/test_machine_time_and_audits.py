@@ -19,6 +19,7 @@ CASES = [
     (M.machine_busy_periods_job, M.MACHINE_BUSY_PERIODS_SQL),
     (M.machine_daily_utilization_job, M.MACHINE_DAILY_UTILIZATION_SQL),
     (M.machine_peak_concurrency_job, M.MACHINE_PEAK_CONCURRENCY_SQL),
+    (M.machine_idle_time_job, M.MACHINE_IDLE_TIME_SQL),
     (A.manufacturing_key_audit_job, A.MANUFACTURING_KEY_AUDIT_SQL),
     (A.manufacturing_orphans_job, A.MANUFACTURING_ORPHANS_SQL),
 ]
@@ -74,3 +75,17 @@ def test_utilization_and_peak_on_overlaps(spark):
     assert util == {(1, dt.date(2025, 3, 1)): 60.0, (1, dt.date(2025, 3, 2)): 60.0}
     peak = {(r.maschineid, r.day): r.peak_runs for r in M.machine_peak_concurrency(runs).collect()}
     assert peak == {(1, dt.date(2025, 3, 1)): 2, (1, dt.date(2025, 3, 2)): 2}
+
+
+def test_idle_time_counts_only_the_production_window(spark):
+    runs = _runs(
+        spark,
+        [
+            (1, t(5), t(7)),  # one hour of it inside the window
+            (1, t(6, 30), t(8)),  # overlaps the previous run
+            (1, t(21, 30), t(23)),  # half an hour inside
+            (2, t(23), t(1, day=2)),  # night only: no row
+        ],
+    )
+    got = {(r.maschineid, r.day): (r.busy_minutes, r.idle_minutes) for r in M.machine_idle_time(runs).collect()}
+    assert got == {(1, dt.date(2025, 3, 1)): (150.0, 810.0)}
