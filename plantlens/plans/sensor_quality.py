@@ -98,6 +98,20 @@ WHERE m.data_source IS NOT NULL AND m.address IS NOT NULL
 GROUP BY m.data_source, m.address
 """
 
+SENSOR_REPORTING_RATE_SQL = f"""
+WITH d AS (
+    SELECT data_source, address, CAST("timestamp" AS DATE) AS day, count(*) AS readings
+    FROM ({_DISTINCT} WHERE "timestamp" IS NOT NULL AND data_source IS NOT NULL AND address IS NOT NULL) r
+    GROUP BY data_source, address, CAST("timestamp" AS DATE)
+),
+u AS (
+    SELECT data_source, address, CAST(quantile_cont(readings, 0.5) AS DOUBLE) AS usual_readings
+    FROM d GROUP BY data_source, address
+)
+SELECT d.data_source, d.address, d.day, d.readings, u.usual_readings, d.readings < 0.5 * u.usual_readings AS low_rate
+FROM d JOIN u ON d.data_source = u.data_source AND d.address = u.address
+"""
+
 
 def defined_sensors(sensor_definitions: DataFrame) -> DataFrame:
     """The distinct (data_source, address) pairs of the sensor list."""
@@ -235,6 +249,31 @@ def daily_active_sensors_approx(measurements: DataFrame, rsd: float = 0.01) -> D
     )
 
 
+def sensor_reporting_rate(measurements: DataFrame, low_share: float = 0.5) -> DataFrame:
+    """Per sensor and calendar day with readings: distinct readings against the sensor's usual day.
+
+    The usual day is the interpolated median of the sensor's daily counts over
+    its days with readings; a day below ``low_share`` of it is flagged. Both
+    steps work on the per-(sensor, day) count table, one row per sensor and
+    day, so the busiest sensor is one more small group.
+    """
+    ts = F.col("timestamp")
+    present = measurements.where(ts.isNotNull() & F.col("data_source").isNotNull() & F.col("address").isNotNull())
+    daily = (
+        distinct_readings(present)
+        .groupBy(*SENSOR, calendar_day(ts).alias("day"))
+        .agg(F.count(F.lit(1)).alias("readings"))
+    )
+    usual = daily.groupBy(*SENSOR).agg(F.percentile("readings", 0.5).cast("double").alias("usual_readings"))
+    return daily.join(usual, SENSOR).select(
+        *SENSOR,
+        "day",
+        "readings",
+        "usual_readings",
+        (F.col("readings") < F.lit(low_share) * F.col("usual_readings")).alias("low_rate"),
+    )
+
+
 def measurements_key_audit(measurements: DataFrame) -> DataFrame:
     """Reading keys (data_source, address, timestamp) repeated or with a null part.
 
@@ -307,6 +346,10 @@ def daily_active_sensors_approx_job(spark: SparkSession, root: str) -> DataFrame
     return daily_active_sensors_approx(read_table(spark, root, "measurements"))
 
 
+def sensor_reporting_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return sensor_reporting_rate(read_table(spark, root, "measurements"))
+
+
 def measurements_key_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return measurements_key_audit(read_table(spark, root, "measurements"))
 

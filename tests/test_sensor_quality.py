@@ -18,6 +18,7 @@ CASES = [
     (Q.measurements_key_audit_job, Q.MEASUREMENTS_KEY_AUDIT_SQL),
     (Q.sensor_definitions_key_audit_job, Q.SENSOR_DEFINITIONS_KEY_AUDIT_SQL),
     (Q.measurements_orphan_readings_job, Q.MEASUREMENTS_ORPHAN_READINGS_SQL),
+    (Q.sensor_reporting_rate_job, Q.SENSOR_REPORTING_RATE_SQL),
 ]
 
 
