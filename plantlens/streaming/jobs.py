@@ -20,7 +20,14 @@ from plantlens.operators.quantiles import interpolated_stats
 from plantlens.plans.loads import load_measurements, load_runs
 from plantlens.plans.orders import daily_order_intake
 from plantlens.sources.schemas import AUFTRAG, MEASUREMENTS, PRODUKTION
-from plantlens.streaming.recompute import PartitionedOutput, RecomputeSink, run_to_completion, table_stream
+from plantlens.streaming.recompute import (
+    PartitionedOutput,
+    RecomputeSink,
+    compact_stage,
+    current_stage,
+    run_to_completion,
+    table_stream,
+)
 
 READING_COLUMNS = ["address", "data_source", "timestamp", "value"]
 RUN_BUCKETS = 64
@@ -30,7 +37,6 @@ def _paths(state_root: str) -> dict[str, str]:
     root = state_root.rstrip("/")
     return {
         "checkpoint": f"{root}/checkpoint",
-        "stage": f"{root}/staged",
         "readings": f"{root}/readings",
         "daily_stats": f"{root}/daily_stats",
         "runs": f"{root}/runs",
@@ -81,7 +87,9 @@ def ingest_measurements(
         outputs.append(PartitionedOutput(paths["readings"], _classified_readings(sensor_definitions)))
     if with_daily_stats:
         outputs.append(PartitionedOutput(paths["daily_stats"], _daily_stats))
-    sink = RecomputeSink(paths["stage"], MEASUREMENTS, "day", calendar_day("timestamp"), T.DateType(), outputs)
+    sink = RecomputeSink(
+        current_stage(spark, state_root), MEASUREMENTS, "day", calendar_day("timestamp"), T.DateType(), outputs
+    )
     stream = table_stream(spark, folder, MEASUREMENTS, file_glob, max_files_per_batch)
     run_to_completion(stream, sink, paths["checkpoint"])
 
@@ -120,6 +128,11 @@ def read_daily_stats(spark: SparkSession, state_root: str) -> DataFrame:
     return stats.select("day", "data_source", "address", "count", "avg_value", "median", "first_quartile")
 
 
+def compact_reading_stage(spark: SparkSession, state_root: str) -> str:
+    """Compact the staged readings of a stopped reading stream (see :func:`compact_stage`)."""
+    return compact_stage(spark, state_root, MEASUREMENTS, "day", T.DateType())
+
+
 # -- runs: keyed ingest --
 
 
@@ -152,7 +165,7 @@ def ingest_runs(
         return classified.select(*PRODUKTION.fieldNames(), "reason", _run_bucket(buckets).alias("_bucket"))
 
     sink = RecomputeSink(
-        paths["stage"], PRODUKTION, "_bucket", _run_bucket(buckets), T.LongType(),
+        current_stage(spark, state_root), PRODUKTION, "_bucket", _run_bucket(buckets), T.LongType(),
         [PartitionedOutput(paths["runs"], compute)],
     )
     run_to_completion(table_stream(spark, folder, PRODUKTION, file_glob, max_files_per_batch), sink, paths["checkpoint"])
@@ -166,6 +179,11 @@ def read_ingested_runs(spark: SparkSession, state_root: str) -> DataFrame:
     return rows.where(F.col("reason").isNull()).select(*PRODUKTION.fieldNames())
 
 
+def compact_run_stage(spark: SparkSession, state_root: str) -> str:
+    """Compact the staged runs of a stopped run stream (see :func:`compact_stage`)."""
+    return compact_stage(spark, state_root, PRODUKTION, "_bucket", T.LongType())
+
+
 # -- orders: intake per order date --
 
 
@@ -179,7 +197,7 @@ def maintain_order_intake(
         return daily_order_intake(rows.select(*AUFTRAG.fieldNames())).withColumn("order_day", F.col("bestelldatum"))
 
     sink = RecomputeSink(
-        paths["stage"], AUFTRAG, "order_day", F.col("bestelldatum"), T.DateType(),
+        current_stage(spark, state_root), AUFTRAG, "order_day", F.col("bestelldatum"), T.DateType(),
         [PartitionedOutput(paths["intake"], compute)],
     )
     run_to_completion(table_stream(spark, folder, AUFTRAG, file_glob, max_files_per_batch), sink, paths["checkpoint"])
@@ -197,6 +215,11 @@ def read_order_intake(spark: SparkSession, state_root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_paths(state_root)["intake"]).select("bestelldatum", "orders", "customers")
 
 
+def compact_order_stage(spark: SparkSession, state_root: str) -> str:
+    """Compact the staged orders of a stopped order stream (see :func:`compact_stage`)."""
+    return compact_stage(spark, state_root, AUFTRAG, "order_day", T.DateType())
+
+
 # -- machine load: Spark-managed state --
 
 
@@ -308,6 +331,9 @@ def read_hourly_stats(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 __all__ = [
+    "compact_order_stage",
+    "compact_reading_stage",
+    "compact_run_stage",
     "PartitionedOutput",
     "RecomputeSink",
     "ingest_measurements",

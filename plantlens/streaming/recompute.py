@@ -20,6 +20,12 @@ writes this gives exactly-once results across stops, restarts and lost
 executors. The partition key must keep every row that can interact (same
 key, same group) in one partition: the calendar day for readings, an id
 bucket for runs.
+
+Every output is defined on *distinct* rows, so the staged rows may be
+compacted at any time the stream is stopped: :func:`compact_stage` writes
+their distinct rows, as one batch per partition, into a fresh staging
+generation and moves the generation pointer to it. Later runs read only the
+new generation; earlier generations are left for the operator to remove.
 """
 
 from __future__ import annotations
@@ -27,11 +33,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "_batch"
+GENERATION = "stage_generation"
+COMPACTED_BATCH = -1
 
 
 @dataclass
@@ -108,6 +117,52 @@ class RecomputeSink:
         )
 
 
+def _generation(spark: SparkSession, state_root: str) -> int:
+    try:
+        row = spark.read.text(f"{state_root.rstrip('/')}/{GENERATION}").first()
+    except AnalysisException:
+        return 0
+    return int(row[0]) if row else 0
+
+
+def current_stage(spark: SparkSession, state_root: str) -> str:
+    """The staging folder the stream under ``state_root`` currently reads and appends to."""
+    return f"{state_root.rstrip('/')}/staged-{_generation(spark, state_root)}"
+
+
+def compact_stage(
+    spark: SparkSession, state_root: str, schema: T.StructType, partition_col: str, partition_type: T.DataType
+) -> str:
+    """Rewrite the staged rows of a stopped stream as their distinct rows, one batch per partition.
+
+    The rows go to a new staging generation, and the pointer moves to it only
+    after the write has finished, so a failed compaction leaves the current
+    generation in use. Returns the new staging folder.
+    """
+    root = state_root.rstrip("/")
+    generation = _generation(spark, state_root)
+    old = f"{root}/staged-{generation}"
+    new = f"{root}/staged-{generation + 1}"
+    staged_schema = T.StructType(
+        list(schema.fields)
+        + [T.StructField(partition_col, partition_type), T.StructField(BATCH_COL, T.LongType())]
+    )
+    (
+        spark.read.schema(staged_schema)
+        .parquet(old)
+        .drop(BATCH_COL)
+        .distinct()
+        .withColumn(BATCH_COL, F.lit(COMPACTED_BATCH).cast("long"))
+        .write.mode("overwrite")
+        .partitionBy(partition_col, BATCH_COL)
+        .parquet(new)
+    )
+    spark.createDataFrame([(str(generation + 1),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{root}/{GENERATION}"
+    )
+    return new
+
+
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files in ``folder`` whose names match ``file_glob``, as they appear."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)

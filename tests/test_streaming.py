@@ -115,7 +115,7 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     state = str(tmp_path / "state")
     paths = jobs._paths(state)
     sink = jobs.RecomputeSink(
-        paths["stage"],
+        jobs.current_stage(spark, state),
         jobs.MEASUREMENTS,
         "day",
         jobs.calendar_day("timestamp"),
@@ -163,3 +163,22 @@ def test_watermark_counts_late_rows_within_the_allowance_and_drops_later_ones(sp
     assert got[11] == 3  # the reading half an hour late still counts
     assert got[10] == 1 and got[12] == 1
     assert 15 not in got  # still open: the watermark has not passed it
+
+
+def test_compacting_the_stage_between_runs_changes_no_result(spark, tmp_path):
+    root = scale_dir("odd")
+    sensors = read_table(spark, root, "sensor_definitions")
+    staging, incoming = tmp_path / "all", tmp_path / "incoming"
+    staging.mkdir()
+    incoming.mkdir()
+    names = _split("measurements", staging)
+    state = str(tmp_path / "state")
+    for part in (names[: PIECES // 2], names[PIECES // 2 :]):
+        for name in part:
+            os.link(staging / name, incoming / name)
+        jobs.ingest_measurements(spark, str(incoming), "measurements-*.parquet", sensors, state, max_files_per_batch=1)
+        compacted = jobs.compact_reading_stage(spark, state)
+    batches = {p.name for day in (tmp_path / "state" / os.path.basename(compacted)).iterdir() if day.is_dir() for p in day.iterdir()}
+    assert batches == {"_batch=-1"}
+    batch = L.load_measurements(read_table(spark, root, "measurements"), sensors)
+    assert_same_rows(spark_rows(jobs.read_ingested_readings(spark, state)), spark_rows(batch.accepted))
