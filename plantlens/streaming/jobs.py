@@ -171,14 +171,25 @@ def ingest_runs(
     run_to_completion(table_stream(spark, folder, PRODUKTION, file_glob, max_files_per_batch), sink, paths["checkpoint"])
 
 
-def read_ingested_runs(spark: SparkSession, state_root: str) -> DataFrame:
+def _ingested_run_rows(spark: SparkSession, state_root: str) -> DataFrame:
     schema = T.StructType(
         list(PRODUKTION.fields) + [T.StructField("reason", T.StringType()), T.StructField("_bucket", T.LongType())]
     )
-    rows = spark.read.schema(schema).parquet(_paths(state_root)["runs"])
+    return spark.read.schema(schema).parquet(_paths(state_root)["runs"])
+
+
+def read_ingested_runs(spark: SparkSession, state_root: str) -> DataFrame:
+    """Accepted runs of the ingested run table."""
+    rows = _ingested_run_rows(spark, state_root)
     return rows.where(F.col("reason").isNull()).select(*PRODUKTION.fieldNames())
 
 
+def read_run_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
+    """Runs not accepted, with their reason; ``missing_id`` rows wait for the id backfill."""
+    rows = _ingested_run_rows(spark, state_root)
+    return rows.where(F.col("reason").isNotNull()).select(*PRODUKTION.fieldNames(), "reason")
+
+
 def compact_run_stage(spark: SparkSession, state_root: str) -> str:
     """Compact the staged runs of a stopped run stream (see :func:`compact_stage`)."""
     return compact_stage(spark, state_root, PRODUKTION, "_bucket", T.LongType())
@@ -345,6 +356,7 @@ __all__ = [
     "read_hourly_stats",
     "read_ingested_readings",
     "read_ingested_runs",
+    "read_run_quarantine",
     "read_machine_load",
     "read_order_intake",
     "read_reading_quarantine",

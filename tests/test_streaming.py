@@ -69,8 +69,11 @@ def test_run_ingest_equals_batch_load_after_restart(spark, tmp_path):
     state = _stream_in_two_runs(
         tmp_path, "produktion", lambda f, g, s: jobs.ingest_runs(spark, f, g, s, max_files_per_batch=1)
     )
-    batch = L.load_runs(read_table(spark, scale_dir("odd"), "produktion")).accepted
-    assert_same_rows(spark_rows(jobs.read_ingested_runs(spark, state)), spark_rows(batch))
+    batch = L.load_runs(read_table(spark, scale_dir("odd"), "produktion"))
+    assert_same_rows(spark_rows(jobs.read_ingested_runs(spark, state)), spark_rows(batch.accepted))
+    held = jobs.read_run_quarantine(spark, state)
+    assert_same_rows(spark_rows(held), spark_rows(batch.rejected))
+    assert held.where("reason = 'missing_id'").count() == held.where("produktionid IS NULL").count() > 0
 
 
 def test_order_intake_stream_equals_batch_after_restart(spark, tmp_path):
