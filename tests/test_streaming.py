@@ -185,3 +185,20 @@ def test_compacting_the_stage_between_runs_changes_no_result(spark, tmp_path):
     assert batches == {"_batch=-1"}
     batch = L.load_measurements(read_table(spark, root, "measurements"), sensors)
     assert_same_rows(spark_rows(jobs.read_ingested_readings(spark, state)), spark_rows(batch.accepted))
+
+
+def test_registered_streams_read_tables_stored_as_folders(spark, tmp_path):
+    from plantlens.plans import streaming_jobs as SJ
+
+    root = scale_dir("odd")
+    folders = tmp_path / "tables"
+    for name in ("measurements", "sensor_definitions", "produktion", "maschine", "auftrag"):
+        read_table(spark, root, name).repartition(3).write.parquet(str(folders / f"{name}.parquet"))
+    assert SJ.stream_source(spark, str(folders), "measurements") == (str(folders / "measurements.parquet"), "*.parquet")
+    assert SJ.stream_source(spark, root, "measurements") == (root, "measurements.parquet")
+    from_folders = SJ.measurements_stream_ingest_job(spark, str(folders))
+    from_files = SJ.measurements_stream_ingest_job(spark, root)
+    assert_same_rows(spark_rows(from_folders), spark_rows(from_files))
+    assert_same_rows(
+        spark_rows(SJ.order_intake_stream_job(spark, str(folders))), spark_rows(SJ.order_intake_stream_job(spark, root))
+    )
