@@ -172,3 +172,46 @@ def test_nested_documents_unwind_to_the_inner_join(plant):
     assert _rows(unwound) == _rows(inner)
     sizes = {r.auftragid: r.n for r in docs.select("auftragid", F.size("positionen").alias("n")).collect()}
     assert sizes == {1: 2, 2: 1, 3: 2, 4: 0}
+
+
+def test_random_groups_match_python_formulas(spark):
+    """Random groups (made up for the test) with nulls and repeats against the rules written in Python."""
+    import math
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for g in range(60):
+        for _ in range(rng.randint(1, 40)):
+            rows.append((g, None if rng.random() < 0.15 else rng.randint(-3, 12)))
+    df = spark.createDataFrame(rows, "g int, value int")
+
+    def mean_present(a, b):
+        present = [x for x in (a, b) if x is not None]
+        return sum(present) / len(present) if present else None
+
+    def interpolated(vals, p):
+        if not vals:
+            return None
+        r = p * (len(vals) - 1)
+        lo, hi = math.floor(r), math.ceil(r)
+        return vals[lo] + (vals[hi] - vals[lo]) * (r - lo)
+
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    pos = {r.g: r for r in positional_stats(df, ["g"]).collect()}
+    cont = {r.g: r for r in interpolated_stats(df, ["g"]).collect()}
+    for g, values in groups.items():
+        n = len(values)
+        s = sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
+
+        def at(i, s=s, n=n):
+            return s[i] if 0 <= i < n else None
+
+        assert pos[g].median == mean_present(at(n // 2), at(math.ceil(n / 2) - 1))
+        assert pos[g].first_quartile == mean_present(at(n // 4), at(math.ceil(n / 4)))
+        present = sorted(v for v in values if v is not None)
+        for got, p in ((cont[g].median, 0.5), (cont[g].first_quartile, 0.25)):
+            want = interpolated(present, p)
+            assert (got is None and want is None) or abs(got - want) < 1e-9
