@@ -61,3 +61,26 @@ def test_appends_match_columns_by_name(spark, tmp_path):
     replace_table(spark.read.schema(AUFTRAG).parquet(path).where("auftragid = 70"), str(tmp_path / "copy"))
     replace_table(spark.read.schema(AUFTRAG).parquet(path).where("auftragid = 70"), str(tmp_path / "copy"))
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 1
+
+
+@pytest.mark.parametrize("closed", ["right", "left"])
+def test_range_join_matches_a_nested_loop_on_random_rows(spark, closed):
+    """Random points and intervals, made up for the test, against every pair checked in Python."""
+    import random
+
+    rng = random.Random(3)
+    base = dt.datetime(2025, 3, 1)
+    points = [(i, base + dt.timedelta(minutes=rng.randrange(0, 3000))) for i in range(200)]
+    spans = []
+    for j in range(60):
+        lo = base + dt.timedelta(minutes=rng.randrange(0, 3000))
+        spans.append((j, lo, lo + dt.timedelta(minutes=rng.choice([0, 1, 30, 59, 60, 61, 400]))))
+    p_df = spark.createDataFrame(points, "p int, ts timestamp_ntz")
+    s_df = spark.createDataFrame(spans, "s int, lo timestamp_ntz, hi timestamp_ntz")
+    got = sorted((r.p, r.s) for r in range_join(p_df, "ts", s_df, "lo", "hi", closed=closed).collect())
+
+    def inside(t, lo, hi):
+        return lo < t <= hi if closed == "right" else lo <= t < hi
+
+    want = sorted((p, s) for p, t in points for s, lo, hi in spans if inside(t, lo, hi))
+    assert got == want
