@@ -105,3 +105,30 @@ def test_reading_load_reasons_follow_their_order(spark):
             ("opcua", "99", -1, "unknown_sensor"),
         ]
     )
+
+
+def test_gaps_match_consecutive_pairs_on_random_times(spark):
+    """Random reading times (made up for the test), many near six-hour bucket edges."""
+    import random
+
+    rng = random.Random(8)
+    base = ts("2025-01-01 00:00:00")
+    rows = []
+    for sensor in ("1", "2", "3"):
+        t = base
+        for _ in range(80):
+            step = rng.choice([60, 3600, 6 * 3600, 6 * 3600 + 1, 6 * 3600 - 1, 9 * 3600, 30 * 3600])
+            t = t + dt.timedelta(seconds=step)
+            rows.append((sensor, "opcua", t, 1))
+            if rng.random() < 0.1:
+                rows.append((sensor, "opcua", t, 2))  # same instant again
+    want = []
+    for sensor in ("1", "2", "3"):
+        times = sorted({r[2] for r in rows if r[0] == sensor})
+        for a, b in zip(times, times[1:]):
+            if (b - a).total_seconds() > 6 * 3600:
+                want.append((sensor, a, b))
+    got = sorted(
+        (r.address, r.gap_start, r.gap_end) for r in Q.sensor_reading_gaps(spark.createDataFrame(rows, MEASUREMENTS)).collect()
+    )
+    assert got == sorted(want)
