@@ -132,3 +132,31 @@ def test_gaps_match_consecutive_pairs_on_random_times(spark):
         (r.address, r.gap_start, r.gap_end) for r in Q.sensor_reading_gaps(spark.createDataFrame(rows, MEASUREMENTS)).collect()
     )
     assert got == sorted(want)
+
+
+def test_backfill_order_matches_a_python_sort_on_random_runs(spark):
+    """Random id-less runs (made up for the test) with ties in the leading columns and nulls."""
+    import random
+
+    rng = random.Random(4)
+    base = ts("2025-02-01 06:00:00")
+    rows = [(500, 1, 1, base, base, False)]
+    for _ in range(400):
+        start = base + dt.timedelta(minutes=rng.randrange(0, 3 * 24 * 60))
+        end = None if rng.random() < 0.1 else start + dt.timedelta(minutes=rng.choice([5, 30]))
+        scrap = rng.choice([None, False, True])
+        rows.append((None, rng.randint(1, 5), rng.randint(1, 3), start, end, scrap))
+    distinct = sorted(set(r for r in rows if r[0] is None), key=lambda r: (
+        r[3],
+        (r[4] is not None, r[4] or base),
+        r[1],
+        r[2],
+        (r[5] is not None, bool(r[5])),
+    ))
+    want = {r[1:]: 501 + i for i, r in enumerate(distinct)}
+    got = {
+        (r.auftragpositionid, r.maschineid, r.startzeit, r.endzeit, r.ausschuss): r.produktionid
+        for r in L.backfill_run_ids(spark.createDataFrame(rows, PRODUKTION)).collect()
+        if r.produktionid > 500
+    }
+    assert got == want
