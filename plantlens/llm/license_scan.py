@@ -75,15 +75,14 @@ def license_scan(docs: DataFrame, percent: int = 80) -> DataFrame:
     likely = F.lit(False)
     for ending in sorted({phrase.split()[-1] for phrase in PHRASES}):
         likely = likely | F.contains(lowered, F.lit(ending))
-    places = [_phrase_places(words, phrase, label) for phrase, label in PHRASES.items()]
+    places = [_phrase_places(F.col("words"), phrase, label) for phrase, label in PHRASES.items()]
     none = F.array().cast("array<struct<at:int,label:string>>")
     row = ["doc_id", "print"]
     scanned = written(
-        docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("print"),
+        docs.select("doc_id", "text", F.xxhash64("text").alias("print"), F.when(likely, words).alias("words")).select(
+            *row,
             F.size(words_of("text")).cast("long").alias("n_words"),
-            F.when(likely, F.concat(*places)).otherwise(none).alias("phrases"),
+            F.when(F.col("words").isNotNull(), F.concat(*places)).otherwise(none).alias("phrases"),
             F.array_intersect(words_of(lowered), F.array(*map(F.lit, vocabulary))).alias("held"),
         ),
         "license-words",
