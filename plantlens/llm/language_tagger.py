@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlens.llm.samples import held_out, label_sample
+from plantlens.llm.tables import map_batches
 from plantlens.llm.text_arrays import LOWER, Texts, Words, draws, find_words, hash_words, mix, runs, texts_of
 
 BUCKETS = 1 << 16
@@ -184,7 +185,7 @@ def languages(docs: DataFrame) -> DataFrame:
     sample = F.broadcast(label_sample(docs, "lang", SAMPLE_PER_LANGUAGE))
     text = F.col("text").cast("string").alias("text")
     examples = docs.select("doc_id", text).join(sample, "doc_id").where("text is not null").select("label", "text")
-    found = sorted((row["label"], row["text"]) for row in examples.mapInArrow(_stretches, "label string, text string").collect())
+    found = sorted((row["label"], row["text"]) for row in map_batches(examples, _stretches, "label string, text string").collect())
     tagger = fit_tagger([text for _, text in found], [label for label, _ in found])
     names = np.array([*tagger.languages, UNKNOWN], dtype=object)
 
@@ -218,4 +219,4 @@ def languages(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
     texts = docs.select("doc_id", held_out().alias("held_out"), lettered, text)
-    return texts.mapInArrow(predict, f"doc_id {kind}, held_out boolean, lang_pred string, score double, shares map<string,double>")
+    return map_batches(texts, predict, f"doc_id {kind}, held_out boolean, lang_pred string, score double, shares map<string,double>")

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlens.llm.components import connected_components
-from plantlens.llm.tables import group_bounds, small_side, whole_groups, written
+from plantlens.llm.tables import group_bounds, map_batches, small_side, whole_groups, written
 from plantlens.llm.text_arrays import LOWER, draws, find_words, hash_words, mix, runs, shingle_hashes, texts_of
 
 SHINGLE_WORDS = 5
@@ -204,7 +204,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     links_schema = "a long, b long"
     signed = written(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        map_batches(
+            docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")),
             _signatures,
             "doc_id long, n_shingles long, print_a long, print_b long, posted array<long>, signature binary",
         ),
@@ -219,9 +220,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     long_lists = members.select(F.explode("posted").alias("token")).groupBy("token").count().where(F.col("count") > LIST_BLOCK)
     posts = posts.join(small_side(written(long_lists, "long-lists")), "token", "left")
     lists = _in_blocks(posts, "token", F.coalesce(F.ceil(F.col("count") / LIST_BLOCK), F.lit(1)))
-    candidates = (
-        lists.select("unit", "doc_id", "signature").repartition("unit").sortWithinPartitions("unit").mapInArrow(_match_lists, links_schema)
-    )
+    lists = lists.select("unit", "doc_id", "signature").repartition("unit").sortWithinPartitions("unit")
+    candidates = map_batches(lists, _match_lists, links_schema)
     clusters = connected_components(candidates, "clusters")
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
     clusters = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).distinct()
@@ -231,9 +231,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     units = _in_blocks(texts.join(small_side(clusters), "doc_id"), "cluster", F.col("pieces"))
-    confirmed = (
-        units.select("unit", "doc_id", "text").repartition("unit").sortWithinPartitions("unit").mapInArrow(_confirm(percent), links_schema)
-    )
+    units = units.select("unit", "doc_id", "text").repartition("unit").sortWithinPartitions("unit")
+    confirmed = map_batches(units, _confirm(percent), links_schema)
     components = connected_components(confirmed).withColumnRenamed("node", "representative")
 
     class_of = classes.join(components, "representative", "left").select(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlens.llm.samples import held_out, label_sample
+from plantlens.llm.tables import map_batches
 from plantlens.llm.text_arrays import Texts, find_words, hash_words, runs
 
 BUCKETS = 1 << 16
@@ -106,7 +107,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("quality").isin(0, 1))
     sample = F.broadcast(label_sample(known, "quality", SAMPLE_PER_LABEL))
     examples = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id").select(F.col("label").cast("int"), "text")
-    found = examples.mapInArrow(_sparse, "label int, rows array<int>, shares array<float>").toArrow()
+    found = map_batches(examples, _sparse, "label int, rows array<int>, shares array<float>").toArrow()
     found = found.sort_by("label").to_pydict() if found.num_rows else {"label": [], "rows": [], "shares": []}
     order = sorted(range(len(found["label"])), key=lambda k: (found["label"][k], found["rows"][k], found["shares"][k]))
     parts, bias = fit_embeddings(
@@ -132,4 +133,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", held_out().alias("held_out"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(score, f"doc_id {kind}, held_out boolean, score double, predicted int")
+    return map_batches(texts, score, f"doc_id {kind}, held_out boolean, score double, predicted int")

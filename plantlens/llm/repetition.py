@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlens.llm.tables import map_batches
 from plantlens.llm.text_arrays import WHITE, Texts, Words, find_words, hash_words, runs
 
 #: Windows of this many words count as repeated words.
@@ -163,7 +164,8 @@ def text_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules())
                     }
                 )
 
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+    return map_batches(
+        docs.select("doc_id", F.col("text").cast("string").alias("text")),
         judge,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, base_failed boolean, kept boolean, longest_repeat long, repeated_share double",

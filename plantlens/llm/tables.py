@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,34 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if len(df.select(F.lit(1)).limit(limit + 1).groupBy().count().where(F.col("count") <= limit).take(1)) else df
 
 
+def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``df.mapInArrow(work, schema)`` whose workers hand free memory back after each batch and at the end.
+
+    Workers live next to the executor's own memory, also while they are idle.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+        def give_back() -> None:
+            pa.default_memory_pool().release_unused()
+            if trim:
+                trim(0)
+
+        def fed() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch
+                del batch
+                give_back()
+
+        try:
+            yield from work(fed())
+        finally:
+            give_back()
+
+    return df.mapInArrow(run, schema)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Re-cut batches sorted by their first column, a long, so that no group is split between two."""
     held = None

@@ -23,7 +23,7 @@ WHITE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
 
 
 @dataclass

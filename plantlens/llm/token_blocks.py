@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantlens.llm.text_arrays import find_words, hash_words, runs
+from plantlens.llm.tables import map_batches
+from plantlens.llm.text_arrays import LOWER, Texts, Words, find_words, hash_words, runs
 
 BLOCK = 512
 PERCENTILE = 90
@@ -39,7 +40,10 @@ PERCENTILE = 90
 FRAME_IDS = 1 << 17
 
 #: Different words whose ids a task remembers.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
+
+#: ASCII punctuation but the apostrophe, which tokenizers may join to letters.
+_MARKS = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
 
 FRAME_SCHEMA = "shard long, frame int, doc_ids array<long>, lengths array<long>, n_ids long, ids binary"
 
@@ -144,25 +148,74 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
+        special = {k: token.content for k, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
+        self.mark = next(((text, k) for k, text in special.items()), ("", -1))
+        self.special = [text.lower().encode() for text in special.values()]
+        self.folds = self._same("AZ", "az")
+        self.splits = all(self._same("a" + chr(k) + "b", "a", chr(k), "b") for k in np.flatnonzero(_MARKS))
         self.forget()
 
+    def _same(self, text: str, *parts: str) -> bool:
+        """Whether a text has the ids of its parts, one after another."""
+        ids = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in (text, *parts)]
+        return ids[0] == [x for part in ids[1:] for x in part]
+
+    def words(self, texts: Texts) -> tuple[np.ndarray, Words]:
+        """Bytes and spans to encode: words, without case and punctuation where the tokenizer parts with them too.
+
+        That leaves far fewer different words. Texts that could hold a special
+        token are taken as they are.
+        """
+        lowered = LOWER[texts.data]
+        if any(token in lowered.tobytes() for token in self.special):
+            return texts.data, find_words(texts)
+        data, found = lowered if self.folds else texts.data, find_words(texts)
+        if self.splits and len(data) > 1:
+            letter, mark = (lowered > 96) & (lowered < 123), _MARKS[lowered]
+            between = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+            between = between[~np.isin(between, texts.offsets)]
+            starts = np.sort(np.concatenate([found.starts, between]))
+            found = Words(starts, np.sort(np.concatenate([found.ends, between])), np.searchsorted(starts, texts.offsets))
+        return data, found
+
     def forget(self) -> None:
         self.keys, self.spans = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64)
         self.pool, self.size = [np.array([self.end_id], np.uint32)], 1
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and each word's number of ids.
+
+        Words go through the tokenizer in groups joined by a special token,
+        which always stands for itself; that costs less than a call for each.
+        """
+        mark, mark_id = self.mark
+        odd = [k for k, word in enumerate(words) if mark in word] if mark else range(len(words))
+        alone = {k: self.tokenizer.encode(words[k], add_special_tokens=False).ids for k in odd}
+        if len(alone) == len(words):
+            return np.array([x for ids in alone.values() for x in ids], np.uint32), np.array([len(ids) for ids in alone.values()], np.int64)
+        joined = [mark.join(["" if k in alone else words[k] for k in range(a, min(a + 64, len(words)))]) + mark for a in range(0, len(words), 64)]
+        parts = (self.tokenizer.encode_batch_fast(joined[k : k + 64], add_special_tokens=False) for k in range(0, len(joined), 64))
+        ids = np.concatenate([np.array(one.ids, np.uint32) for part in parts for one in part])
+        marks = np.flatnonzero(ids == mark_id)
+        lengths = np.diff(marks, prepend=-1) - 1
+        if alone:
+            places = np.repeat(marks[list(alone)], [len(x) for x in alone.values()])
+            ids = np.insert(ids, places, [x for own in alone.values() for x in own])
+            lengths[list(alone)] = [len(x) for x in alone.values()]
+            marks = np.cumsum(lengths + 1) - 1
+        return np.delete(ids, marks), lengths
+
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids with an end id after each text, and each text's number of ids."""
-        words = find_words(texts)
-        hashes, first, which = np.unique(hash_words(texts.data, words), return_index=True, return_inverse=True)
+        data, words = self.words(texts)
+        hashes, first, which = np.unique(hash_words(data, words), return_index=True, return_inverse=True)
         if len(self.keys) > KNOWN_WORDS:
             self.forget()
         new = np.flatnonzero(~np.isin(hashes, self.keys, assume_unique=True))
         if len(new):
-            data = texts.data.tobytes()
+            data = data.tobytes()
             spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((x for one in ids for x in one), np.uint32, int(lengths.sum()))
+            flat, lengths = self.encode_words([data[a:b].decode() for a, b in spans])
             starts = self.size + np.cumsum(lengths) - lengths
             keys = np.concatenate([self.keys, hashes[new]])
             order = np.argsort(keys)
@@ -208,7 +261,7 @@ def write_token_blocks(docs: DataFrame, tokenizer_path: str, path: str, end_id:
         )
         for batch in batches:
             encoder = encoder or WordEncoder(tokenizer, end_id)
-            for start, end, texts in runs(batch.column("text")):
+            for start, end, texts in runs(batch.column("text"), 1 << 20):
                 doc_ids = batch.column("doc_id").slice(start, end - start).to_pylist()
                 shard = next((x for x in doc_ids if x is not None), None) if shard is None else shard
                 held.append((doc_ids, *encoder.encode(texts)))
@@ -219,7 +272,7 @@ def write_token_blocks(docs: DataFrame, tokenizer_path: str, path: str, end_id:
             yield close()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, FRAME_SCHEMA).write.parquet(path)
+    map_batches(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id"), encode, FRAME_SCHEMA).write.parquet(path)
 
 
 def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -253,6 +306,6 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     offsets = offsets.join(shards, offsets["shard"].eqNullSafe(shards["shard"])).select(
         offsets["shard"], "frame", (F.col("shard_start") + F.col("frame_start")).alias("frame_start")
     )
-    found = frames.mapInArrow(decode, "shard long, frame int, doc_id long, within long, n_tokens long, ids_crc32 long")
+    found = map_batches(frames, decode, "shard long, frame int, doc_id long, within long, n_tokens long, ids_crc32 long")
     same = found["shard"].eqNullSafe(offsets["shard"]) & (found["frame"] == offsets["frame"])
     return found.join(offsets, same).select("doc_id", (F.col("frame_start") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlens.llm.tables import map_batches
 from plantlens.llm.text_arrays import Texts, Words, hash_words, runs
 
 #: Different pre-tokens whose counts a task remembers.
@@ -176,7 +177,7 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
                 part = text.slice(start, 256)
                 plain = pa.array(counter.model.processor.normalize(part.to_pylist()), pa.large_string())
                 plain = pc.replace_substring(plain, _SPACE, " ")
-                n_tokens = np.concatenate([counter.count(texts) for _, _, texts in runs(plain)])
+                n_tokens = np.concatenate([counter.count(texts) for _, _, texts in runs(plain, 1 << 20)])
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id").slice(start, len(part)),
@@ -187,6 +188,6 @@ def token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        count, f"doc_id {kind}, n_bytes long, n_tokens long, over_limit boolean"
+    return map_batches(
+        docs.select("doc_id", F.col("text").cast("string").alias("text")), count, f"doc_id {kind}, n_bytes long, n_tokens long, over_limit boolean"
     )

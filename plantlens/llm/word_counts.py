@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlens.llm.tables import map_batches
 from plantlens.llm.text_arrays import find_words, runs
 
 
@@ -22,4 +23,4 @@ def with_word_counts(docs: DataFrame, *columns: str) -> DataFrame:
             if sizes:
                 yield pa.record_batch([*batch.columns[:-1], pa.array(np.concatenate(sizes))], names=schema.names)
 
-    return docs.select(*columns, F.col("text").cast("string")).mapInArrow(count, schema)
+    return map_batches(docs.select(*columns, F.col("text").cast("string")), count, schema)
