@@ -113,9 +113,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
     output. A document without words or without any source is never taken.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("size"), F.array_distinct("sources").alias("sources"))
+    docs = docs.select("doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("size"), F.coalesce(F.array_distinct("sources"), F.array().cast("array<string>")).alias("sources"))
     docs = written(docs.withColumn("rank", F.xxhash64(F.lit(seed), "doc_id")), "mix")
-    docs = docs.withColumn("pattern", F.xxhash64("sources"))
+    # Hashes leave out nulls, so a null source gets a value here.
+    named = F.transform("sources", lambda name: F.coalesce(F.concat(F.lit("="), name), F.lit("-")))
+    docs = docs.withColumn("pattern", F.xxhash64(named))
     patterns = docs.groupBy("pattern", "sources").agg(F.sum("size").alias("size")).collect()
     patterns = sorted(patterns, key=lambda row: [(x is None, x or "") for x in row["sources"] or []])
     names = sorted({x for row in patterns for x in row["sources"] or []}, key=lambda x: (x is None, x or ""))
