@@ -10,8 +10,9 @@ Plan shape, chosen for skewed input:
 * Repeats are removed first by an aggregate over the whole row, which Spark
   partially applies inside each task before the shuffle - so even a group of
   copies holding a large share of the table is one row by the time it moves.
-* Rows with a null key part are rejected as they are; they never enter the
-  per-key step, so a flood of id-less rows cannot pile up in one task.
+* Rows with a null key part are rejected as they are; in the per-key step a
+  hash of the whole row spreads them, so a flood of id-less rows cannot pile
+  up in one task, and the raw table is read once.
 * The remaining distinct rows are counted per key with a window. A key's
   partition holds only the distinct versions of one record (one sensor at one
   instant, one run id), so it stays small however skewed other columns are.
@@ -46,15 +47,12 @@ def classify_rows(
     keys = list(keys)
     cols = raw.columns
     rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    incomplete = rows.where(any_null(keys)).select(*cols, F.lit(NULL_KEY).alias("reason"), "_copies")
-    variants = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    reason = None
+    spread = F.when(any_null(keys), F.xxhash64(*cols))
+    variants = F.count(F.lit(1)).over(Window.partitionBy(*keys, spread))
+    reason = F.when(any_null(keys), F.lit(NULL_KEY))
     for name, failing in row_checks:
-        reason = F.when(failing, F.lit(name)) if reason is None else reason.when(failing, F.lit(name))
-    duplicate = variants > 1
-    reason = F.when(duplicate, F.lit(conflict_reason)) if reason is None else reason.when(duplicate, F.lit(conflict_reason))
-    complete = rows.where(~any_null(keys)).select(*cols, reason.alias("reason"), "_copies")
-    return complete.unionByName(incomplete)
+        reason = reason.when(failing, F.lit(name))
+    return rows.select(*cols, reason.when(variants > 1, F.lit(conflict_reason)).alias("reason"), "_copies")
 
 
 @dataclass
@@ -87,7 +85,10 @@ def write_load(
     """
     classified = result.classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        writer = result.accepted.write.mode("overwrite")
+        accepted = result.accepted
+        if partition_by:  # rows of one folder meet in few tasks, so it gets few files
+            accepted = accepted.hint("rebalance", *map(F.col, partition_by))
+        writer = accepted.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(accepted_path)

@@ -281,13 +281,14 @@ def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 1) -> DataFram
     missing = rows.where(F.col("produktionid").isNull()).withColumn("_b", bucket)
     counts = missing.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_b",
+        F.col("_b").alias("_bucket"),
         F.coalesce(
             F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
     order = [F.col(c).asc_nulls_first() for c in RUN_ORDER]
-    numbered = missing.join(offsets, "_b").withColumn(
+    # Null-safe: runs without a start are a bucket of their own, the first.
+    numbered = missing.join(offsets, F.col("_b").eqNullSafe(F.col("_bucket"))).withColumn(
         "produktionid",
         largest + F.col("_offset") + F.row_number().over(Window.partitionBy("_b").orderBy(*order)),
     )

@@ -89,17 +89,19 @@ def production_duration_prediction(
     )
     cut = ts_literal(cutoff)
     train = runs.where(F.col("startzeit") < cut).withColumn("label", duration_minutes("startzeit", "endzeit"))
+    categories = Pipeline(stages=_categories()).fit(train)
+    # The trees need a bin for each machine and gear type, and one for those not seen before.
+    bins = max(len(indexer.labels) + 1 for indexer in categories.stages)
     pipeline = Pipeline(
         stages=[
-            *_categories(),
             VectorAssembler(
                 inputCols=["f_type_i", "f_machine_i", "f_quantity", "f_planned", "f_hour"], outputCol="features"
             ),
-            GBTRegressor(maxIter=20, maxDepth=5, stepSize=0.3, maxBins=64, seed=7),
+            GBTRegressor(maxIter=20, maxDepth=5, stepSize=0.3, maxBins=max(64, bins), seed=7),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(runs.where(F.col("startzeit") >= cut))
+    model = pipeline.fit(categories.transform(train))
+    scored = model.transform(categories.transform(runs.where(F.col("startzeit") >= cut)))
     return scored.select(*OUTPUT, F.col("prediction").cast("double").alias("predicted_minutes"))
 
 

@@ -359,7 +359,7 @@ def gear_type_target_deviation(
         "runs",
         mean.alias("mean_minutes"),
         F.col("vorgabeproduktionszeit").alias("target_minutes"),
-        (mean / F.col("vorgabeproduktionszeit")).alias("ratio"),
+        ratio(mean, F.col("vorgabeproduktionszeit")).alias("ratio"),
     )
 
 
@@ -474,7 +474,8 @@ def production_run_anomalies(produktion: DataFrame) -> DataFrame:
     reasons = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]), lambda r: r.isNotNull()
     )
-    runs = distinct_runs(produktion)
+    # Anomalies are few: pick them before repeats are removed.
+    runs = distinct_runs(produktion.where(F.size(reasons) > 0))
     return runs.select(*runs.columns, F.explode(reasons).alias("reason"))
 
 
@@ -525,7 +526,7 @@ def production_fact_table(
 
 def write_production_fact_table(facts: DataFrame, path: str) -> None:
     """Write the fact table partitioned by start day; a rerun replaces it."""
-    facts.write.mode("overwrite").partitionBy("start_day").parquet(path)
+    facts.hint("rebalance", F.col("start_day")).write.mode("overwrite").partitionBy("start_day").parquet(path)
 
 
 # -- jobs: (spark, root) -> DataFrame over the plant tables under ``root`` --
