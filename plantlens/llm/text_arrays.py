@@ -55,7 +55,8 @@ class Words:
 
 def texts_of(column: pa.Array) -> Texts:
     """All texts of an Arrow string column; a null text is an empty one."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = column.cast(pa.large_string())
+    column = pc.fill_null(column, "") if column.null_count else column
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -66,13 +67,13 @@ def texts_of(column: pa.Array) -> Texts:
 
 def runs(column: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, int, Texts]]:
     """Runs of whole texts of at most ``limit`` bytes, or of one longer text, as (first row, end row, texts)."""
-    texts = texts_of(column)
+    lengths = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.cumsum(lengths)
     start = 0
-    while start < len(texts):
-        end = int(np.searchsorted(texts.offsets, texts.offsets[start] + limit, side="right")) - 1
-        end = min(max(end, start + 1), len(texts))
-        part = texts.offsets[start : end + 1]
-        yield start, end, Texts(texts.data[part[0] : part[-1]], part - part[0])
+    while start < len(column):
+        end = int(np.searchsorted(ends, ends[start] - lengths[start] + limit, side="right"))
+        end = min(max(end, start + 1), len(column))
+        yield start, end, texts_of(column.slice(start, end - start))
         start = end
 
 
