@@ -181,15 +181,21 @@ def sensor_null_readings(measurements: DataFrame) -> DataFrame:
 
 
 def sensor_out_of_range_values(measurements: DataFrame, low: int = 1, high: int = 1000) -> DataFrame:
-    """Per sensor with a value outside [low, high]: rows below, rows above and the largest value."""
+    """Per sensor with a value outside [low, high]: rows below, rows above and the largest value.
+
+    Only readings out of range are counted, so only they are told apart; all
+    others of a sensor are reduced to their largest value before the shuffle.
+    """
     v = F.col("value")
+    outside = F.when((v < low) | (v > high), F.struct("timestamp", "value"))
     return (
-        distinct_readings(measurements)
+        measurements.groupBy(*SENSOR, outside.alias("_outside"))
+        .agg(F.max(v).alias("_max"))
         .groupBy(*SENSOR)
         .agg(
-            F.count_if(v < low).alias("below"),
-            F.count_if(v > high).alias("above"),
-            F.max(v).alias("max_value"),
+            F.count_if(F.col("_outside.value") < low).alias("below"),
+            F.count_if(F.col("_outside.value") > high).alias("above"),
+            F.max("_max").alias("max_value"),
         )
         .where((F.col("below") > 0) | (F.col("above") > 0))
     )
