@@ -5,16 +5,18 @@ count exact repeated rows once, and group by the sensor as stored: no join to
 ``sensor_definitions``, text compared exactly, a null ``data_source`` kept as
 a group value.
 
-Plan shape: the time filter reaches the Parquet scan; ``distinct`` shuffles on
-the whole row, which spreads even the busiest sensor evenly; the statistics
+Plan shape: periods read only their days where the readings are stored by day
+(a date column ``day``, as the loads write it; a filter on the zoneless
+timestamp alone skips no part of a file); ``distinct`` shuffles on the whole row, which spreads even the busiest sensor evenly; the statistics
 then aggregate partially per task before a second, much smaller shuffle on
 the group key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from plantlens.functions.columns import (
     MICROS_PER_HOUR,
@@ -128,10 +130,17 @@ def distinct_readings(measurements: DataFrame) -> DataFrame:
     return measurements.select(*READING).distinct()
 
 
+def on_days(measurements: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Leave out stored days outside those of ``first`` to ``last``; without a date column ``day``, all rows stay."""
+    if not any(f.name == "day" and f.dataType == DateType() for f in measurements.schema):
+        return measurements
+    return measurements.where(F.col("day").between(calendar_day(first), calendar_day(last)))
+
+
 def readings_between(measurements: DataFrame, start: str, end: str) -> DataFrame:
     """Distinct readings with ``start <= timestamp <= end``; null times never match."""
-    ts = F.col("timestamp")
-    return distinct_readings(measurements.where(ts.between(ts_literal(start), ts_literal(end))))
+    first, last = ts_literal(start), ts_literal(end)
+    return distinct_readings(on_days(measurements, first, last).where(F.col("timestamp").between(first, last)))
 
 
 def sensor_period_stats(measurements: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
@@ -150,7 +159,7 @@ def sensor_daily_stats(measurements: DataFrame, first_day: str = FIRST_DAY, last
     ts = F.col("timestamp")
     lo = ts_literal(first_day)
     hi = F.timestamp_add("DAY", F.lit(1), ts_literal(last_day))
-    rows = distinct_readings(measurements.where((ts > lo) & (ts <= hi)))
+    rows = distinct_readings(on_days(measurements, lo, hi).where((ts > lo) & (ts <= hi)))
     rows = rows.withColumn("day_interval", day_start_closed_right(ts))
     return interpolated_stats(rows, ["day_interval", *SENSOR])
 
@@ -175,7 +184,8 @@ def sensor_daily_stats_positional(
     data_source, address.
     """
     ts = F.col("timestamp")
-    rows = distinct_readings(measurements.where((ts >= ts_literal(start)) & (ts < ts_literal(end))))
+    lo, hi = ts_literal(start), ts_literal(end)
+    rows = distinct_readings(on_days(measurements, lo, hi).where((ts >= lo) & (ts < hi)))
     rows = rows.withColumn("day", day_start(ts))
     stats = positional_stats(rows, ["day", *SENSOR])
     return stats.orderBy("day", *SENSOR)

@@ -18,6 +18,8 @@ from plantlens.plans import (
     sensor_quality,
     sensor_stats,
 )
+from plantlens.plans.generate import write_generated_measurements
+from plantlens.sources.tables import read_table
 
 MODULES = [sensor_stats, sensor_drift, sensor_quality, loads, orders, production, machine_time, manufacturing_audits]
 JOBS = sorted(
@@ -47,6 +49,27 @@ def test_time_filter_reaches_the_scan(spark):
     assert read == ["ReadSchema: struct<address:string,data_source:string,timestamp:timestamp_ntz,value:int>"]
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        sensor_stats.sensor_period_stats,
+        sensor_stats.sensor_daily_stats,
+        sensor_stats.sensor_period_stats_positional,
+        sensor_stats.sensor_daily_stats_positional,
+    ],
+    ids=lambda report: report.__name__,
+)
+def test_periods_read_only_their_days(spark, tmp_path, report):
+    readings = read_table(spark, scale_dir("sf0.001"), "measurements")
+    write_generated_measurements(readings, str(tmp_path / "by_day"))
+    by_day = spark.read.parquet(str(tmp_path / "by_day"))
+    found = report(by_day)
+    filters = [line for line in plan_text(found).splitlines() if line.startswith("PartitionFilters")]
+    assert filters and all("day" in line and ">=" in line and "<=" in line for line in filters)
+    rows = sorted(map(repr, found.collect()))
+    assert rows and rows == sorted(map(repr, report(readings).collect()))
+
+
 def test_reports_prune_columns_at_the_scan(spark):
     plan = plan_text(orders.order_items_job(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<auftragpositionid:bigint,auftragid:bigint,zahnradtypid:bigint,bestelltemenge:int>" in plan
