@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -297,9 +298,19 @@ def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 1) -> DataFram
 
 
 def append_backfilled_runs(produktion: DataFrame, run_table_path: str) -> None:
-    """Append the runs that received new ids (those above the previous largest id) to the run table."""
+    """Append the runs that received new ids (those above the previous largest id) to the run table.
+
+    Ids are given out the same way each time, so ids that the table already
+    holds are skipped and a rerun adds nothing.
+    """
     largest = F.coalesce(produktion.agg(F.max("produktionid")).scalar(), F.lit(0).cast("long"))
     new = backfill_run_ids(produktion).where(F.col("produktionid") > largest)
+    try:
+        stored = produktion.sparkSession.read.schema(SCHEMAS["produktion"]).parquet(run_table_path)
+        new = new.join(stored.select("produktionid"), "produktionid", "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     append_rows(new, run_table_path, SCHEMAS["produktion"])
 
 
