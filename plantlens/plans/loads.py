@@ -258,7 +258,7 @@ def write_dimensions(results: dict[str, LoadResult], root: str, quarantine_root:
 RUN_ORDER = ["startzeit", "endzeit", "auftragpositionid", "maschineid", "ausschuss"]
 
 
-def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 1) -> DataFrame:
+def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 1, taken: DataFrame | None = None) -> DataFrame:
     """Every distinct run, those without an id numbered M+1 ... M+k after the largest id M.
 
     Numbering follows (startzeit, endzeit, auftragpositionid, maschineid,
@@ -272,11 +272,13 @@ def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 1) -> DataFram
     per bucket). Runs start on whole minutes, so one-minute buckets keep each
     numbering window to the runs of one start minute, while the counts table
     stays bounded by the minutes in the data's time span, not by its rows.
-    M is a scalar subquery, not a value pulled to the driver.
+    M is a scalar subquery, not a value pulled to the driver. With ``taken``,
+    a table of ids given out elsewhere, M is the largest id of both.
     """
     rows = produktion.distinct()
     # Repeats do not change a maximum, so M comes straight from the raw rows.
-    largest = F.coalesce(produktion.agg(F.max("produktionid")).scalar(), F.lit(0).cast("long"))
+    ids = produktion if taken is None else produktion.select("produktionid").unionByName(taken.select("produktionid"))
+    largest = F.coalesce(ids.agg(F.max("produktionid")).scalar(), F.lit(0).cast("long"))
     width = bucket_minutes * MICROS_PER_MINUTE
     bucket = F.floor(to_micros(F.col("startzeit")) / F.lit(width)).cast("long")
     missing = rows.where(F.col("produktionid").isNull()).withColumn("_b", bucket)
@@ -298,20 +300,28 @@ def backfill_run_ids(produktion: DataFrame, bucket_minutes: int = 1) -> DataFram
 
 
 def append_backfilled_runs(produktion: DataFrame, run_table_path: str) -> None:
-    """Append the runs that received new ids (those above the previous largest id) to the run table.
+    """Append the runs reported without an id to the run table, under new ids.
 
-    Ids are given out the same way each time, so ids that the table already
-    holds are skipped and a rerun adds nothing.
+    ``produktion`` holds all runs reported so far. It may have grown since the
+    last call: a run keeps the id it was appended with, and only runs that the
+    table lacks are added, numbered after the largest id of both. Stored rows
+    that were reported with their id are runs of their own and stand for no
+    run without one.
     """
-    largest = F.coalesce(produktion.agg(F.max("produktionid")).scalar(), F.lit(0).cast("long"))
-    new = backfill_run_ids(produktion).where(F.col("produktionid") > largest)
+    columns = SCHEMAS["produktion"].fieldNames()
+    reported = produktion.select(*columns)
+    new, taken = reported.where("produktionid IS NULL"), reported
     try:
         stored = produktion.sparkSession.read.schema(SCHEMAS["produktion"]).parquet(run_table_path)
-        new = new.join(stored.select("produktionid"), "produktionid", "left_anti")
+        stored = stored.where("produktionid IS NOT NULL")
+        # subtract() compares nulls as equal.
+        new = new.select(*RUN_ORDER).subtract(stored.subtract(reported).select(*RUN_ORDER))
+        new = new.withColumn("produktionid", F.lit(None).cast("long"))
+        taken = reported.unionByName(stored)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    append_rows(new, run_table_path, SCHEMAS["produktion"])
+    append_rows(backfill_run_ids(new, taken=taken), run_table_path, SCHEMAS["produktion"])
 
 
 # -- jobs: (spark, root) -> DataFrame over the plant tables under ``root`` --

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from conftest import assert_same_rows, scale_dir, spark_rows
 
 from plantlens.plans import loads as L
@@ -10,6 +12,7 @@ from plantlens.plans import production as P
 from plantlens.plans import sensor_stats as S
 from plantlens.sources.schemas import PRODUKTION
 from plantlens.sources.tables import read_table
+from plantlens.sources.writers import append_rows
 
 
 def test_fact_table_is_partitioned_by_start_day_and_replaced(spark, tmp_path):
@@ -58,6 +61,25 @@ def test_backfilled_runs_append_once_with_new_ids(spark, tmp_path):
     assert added.where(f"produktionid <= {largest}").count() == 0
 
 
+def test_late_runs_are_appended_and_earlier_ones_keep_their_ids(spark, tmp_path):
+    def run(number, hour, line=1):
+        return (number, line, 1, datetime(2025, 3, 1, hour), None, False)
+
+    columns = ["produktionid", "auftragpositionid", "maschineid", "startzeit", "endzeit", "ausschuss"]
+    types = "produktionid long, auftragpositionid long, maschineid long, startzeit timestamp_ntz, endzeit timestamp_ntz, ausschuss boolean"
+    path = str(tmp_path / "runs")
+    # The table also holds run 100 as reported; a run without id that is equal otherwise is another run.
+    append_rows(spark.createDataFrame([run(100, 11, 2)], types), path, PRODUKTION)
+    first = [run(100, 11, 2), run(None, 10), run(None, 12)]
+    later = [*first, run(None, 11), run(None, 11, 2), run(103, 13)]
+    for reported in (first, later, later):
+        L.append_backfilled_runs(spark.createDataFrame(reported, types), path)
+    rows = spark.read.schema(PRODUKTION).parquet(path).select(*columns).collect()
+    assert sorted((r.produktionid, r.startzeit.hour, r.auftragpositionid) for r in rows) == [
+        (100, 11, 2), (101, 10, 1), (102, 12, 1), (104, 11, 1), (105, 11, 2)
+    ]
+
+
 def test_positional_reports_count_their_rows(spark):
     m = read_table(spark, scale_dir("sf0.01"), "measurements")
     for report in (S.period_positional_report, S.daily_positional_report):
