@@ -25,9 +25,6 @@ from plantlens.llm.token_blocks import read_token_blocks, write_token_blocks
 from plantlens.llm.word_counts import with_word_counts
 from plantlens.session import scratch_path
 
-#: A text whose main language has a smaller share of its words is in no language.
-LEAST_LANGUAGE_SHARE = 0.4
-
 
 #: A number that only one row of the corpus has.
 ROW = "row_key"
@@ -62,10 +59,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that no learned language explains."""
+    """Drop texts in no learned language; a text may be in several, in any shares."""
     docs = _with_row_keys(docs)
     found = languages(_by_row(docs))
-    return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SHARE)))
+    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

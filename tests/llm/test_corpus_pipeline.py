@@ -27,3 +27,12 @@ def test_rows_without_or_with_shared_doc_id_are_judged_by_themselves(spark, tmp_
     assert Counter(row.doc_id for row in found) == Counter(ids)
     places = sorted((row.start, row.n_tokens) for row in found)
     assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
+
+
+def test_texts_in_several_learned_languages_are_kept(spark):
+    # Made-up languages, told apart by their letters.
+    alphabets = {"xa": "abcde", "xb": "fghij", "xc": "klmno"}
+    rows = [(100 * n + k, prose(100 * n + k, 40, own), name, "web") for n, (name, own) in enumerate(alphabets.items()) for k in range(60)]
+    rows += [(1000, " ".join(prose(7, 30, own) for own in alphabets.values()), None, "web"), (1001, "12 !", None, "web")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {row.doc_id for row in kept.collect()} == {row[0] for row in rows} - {1001}
