@@ -67,8 +67,11 @@ class Tagger:
         scores = np.stack([np.bincount(owners, self.weights[features, k], len(first)) for k in range(len(self.languages))], 1)
         return np.exp(np.maximum(scores - scores.max(1, keepdims=True), -30))[which]
 
-    def marginals(self, factors: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Each word's language probabilities; ``begins`` marks the first word of each text."""
+    def marginals(self, factors: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's language probabilities, given its whole text and given the text up to it.
+
+        ``begins`` marks the first word of each text.
+        """
         n, k = factors.shape
         steps = max(1, int(np.sqrt(n)))
         pieces = -(-n // steps)
@@ -99,7 +102,13 @@ class Tagger:
             back = np.where(begins[:, s, None], (held @ first)[:, None], held @ moves.T)
             back /= back.sum(1, keepdims=True)
         found = (forward * after).reshape(-1, k)[:n]
-        return found / found.sum(1, keepdims=True)
+        return found / found.sum(1, keepdims=True), forward.reshape(-1, k)[:n]
+
+    def pairs(self, found: np.ndarray, forward: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        """Probabilities of the languages of each ``inner`` word and the word before it, from what ``marginals`` returns."""
+        # p(a, b) = forward(a) * move(a, b) * p(b) / (what all a lead to b with)
+        moves, before = np.exp(self.moves), forward[inner - 1]
+        return before[:, :, None] * moves * (found[inner] / (before @ moves))[:, None, :]
 
 
 def fit_tagger(texts: list[str], labels: list[str], rounds: int = 240, batch: int = 64, rate: float = 0.5) -> Tagger:
@@ -119,7 +128,7 @@ def fit_tagger(texts: list[str], labels: list[str], rounds: int = 240, batch: in
     features, cuts = features[order], np.searchsorted(owners[order], np.arange(len(words.starts) + 1))
     label_of = np.searchsorted(tagger.languages, labels)
     rng, k = np.random.default_rng(5), len(tagger.languages)
-    size_w, size_m = np.full((BUCKETS, k), 1e-3), np.full((k, k), 1e-3)
+    size_w, size_m, size_f = np.full((BUCKETS, k), 1e-3), np.full((k, k), 1e-3), np.full(k, 1e-3)
     for _ in range(rounds):
         chosen = rng.choice(usable, 2 * batch)
         spans = []
@@ -136,24 +145,23 @@ def fit_tagger(texts: list[str], labels: list[str], rounds: int = 240, batch: in
         word = np.repeat(np.arange(len(places)), n)
         scores = np.stack([np.bincount(word, tagger.weights[own, j], len(places)) for j in range(k)], 1)
         factors = np.exp(np.maximum(scores - scores.max(1, keepdims=True), -30))
-        found = tagger.marginals(factors, begins)
+        found, forward = tagger.marginals(factors, begins)
         error = found.copy()
         error[np.arange(len(gold)), gold] -= 1
-        # Pair probabilities follow from the words' own: p(a, b) is proportional to p(a) * move * p(b) / (what a leads to).
         inner = np.flatnonzero(~begins)
-        moves = np.exp(tagger.moves)
-        pair = found[inner - 1][:, :, None] * moves * (found[inner] / (found[inner - 1] @ moves))[:, None, :]
-        pair /= pair.sum((1, 2), keepdims=True)
-        gradient = pair.sum(0)
+        gradient = tagger.pairs(found, forward, inner).sum(0)
         np.add.at(gradient, (gold[inner - 1], gold[inner]), -1)
         gradient /= len(places)
+        opening = error[begins].sum(0) / len(places)
         step = np.zeros((BUCKETS, k))
         for j in range(k):
             step[:, j] = np.bincount(own, error[word, j], BUCKETS) / len(places)
         size_w += step**2
         size_m += gradient**2
+        size_f += opening**2
         tagger.weights -= rate * step / np.sqrt(size_w)
         tagger.moves -= 0.1 * gradient / np.sqrt(size_m)
+        tagger.first -= 0.1 * opening / np.sqrt(size_f)
     return tagger
 
 
@@ -200,7 +208,7 @@ def languages(docs: DataFrame) -> DataFrame:
         if k and len(words.starts):
             begins = np.zeros(len(words.starts), bool)
             begins[words.bounds[:-1][words.counts() > 0]] = True
-            found = tagger.marginals(tagger.emissions(data, words), begins)
+            found, _ = tagger.marginals(tagger.emissions(data, words), begins)
             for j in range(k):
                 shares[:, j] = np.bincount(words.owners(), found[:, j], len(texts)) / np.maximum(words.counts(), 1)
         lettered = np.array(batch.column("lettered").to_pylist(), bool) & (shares.sum(1) > 0 if k else False)
