@@ -20,8 +20,10 @@ from plantlens.llm.quality_model import quality_scores
 from plantlens.llm.repetition import text_repetition
 from plantlens.llm.source_mix import mix_sources
 from plantlens.llm.tables import documents, written
+from plantlens.llm.token_alignment import align_tokens
 from plantlens.llm.token_blocks import read_token_blocks, write_token_blocks
 from plantlens.llm.token_counts import token_counts
+from plantlens.llm.whitening import whitened_embeddings
 from plantlens.llm.word_counts import with_word_counts
 from plantlens.session import scratch_path
 
@@ -103,3 +105,14 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document a mix of all sources at weights 5, 2, 1 takes."""
     docs = with_word_counts(documents(spark, root), "doc_id", "source").withColumn("sources", F.array("source"))
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def embedding_components(spark: SparkSession, root: str) -> DataFrame:
+    """The whitened principal components of every embedding; a deviation beyond 64 bits is null."""
+    found = whitened_embeddings(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over every document."""
+    return align_tokens(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
