@@ -16,6 +16,7 @@ from plantlens.llm.decontamination import contamination
 from plantlens.llm.language_tagger import languages
 from plantlens.llm.license_scan import license_scan
 from plantlens.llm.near_duplicates import near_duplicates
+from plantlens.llm.ngram_join import ngram_links
 from plantlens.llm.quality_model import quality_scores
 from plantlens.llm.repetition import text_repetition
 from plantlens.llm.source_mix import mix_sources
@@ -116,3 +117,8 @@ def embedding_components(spark: SparkSession, root: str) -> DataFrame:
 def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers lie over every document."""
     return align_tokens(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_ngram_links(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document by shared five-word n-grams."""
+    return ngram_links(documents(spark, root))

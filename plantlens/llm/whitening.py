@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlens.llm.tables import map_batches
+from plantlens.llm.text_arrays import draws
 
 #: An entry c becomes floor(SCALE * c).
 SCALE = 1024
@@ -222,7 +223,7 @@ def null_vectors(matrix: np.ndarray, roots: list[int], shift: int) -> np.ndarray
                     reduced[k, k] = tiny
                 reduced[k + 1 :, k] = reduced[k + 1 :, k] / reduced[k, k]
                 reduced[k + 1 :, k + 1 :] = reduced[k + 1 :, k + 1 :] - np.outer(reduced[k + 1 :, k], reduced[k, k + 1 :])
-            vector = apart(np.array([Decimal(1 + (k * k + len(found)) % 7) for k in range(size)], object))
+            vector = apart(np.array([Decimal(int(x)) for x in draws(size, 7 + len(found)) >> np.uint64(44)], object))
             for _ in range(3):
                 vector = vector[order]
                 for k in range(size):
