@@ -49,38 +49,55 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], most: float =
 @dataclass
 class _Arc:
     end: int
-    room: float
-    cost: float
+    room: int
+    cost: int
     back: int
 
 
-def min_cost_flow(supplies: Sequence[float], members: Sequence[Sequence[int]], targets: Sequence[float]) -> list[dict[int, float]]:
+def min_cost_flow(supplies: Sequence[int], members: Sequence[Sequence[int]], targets: Sequence[int]) -> list[dict[int, int]]:
     """Words that each pattern gives to each of its sources, cheapest first.
 
     ``supplies`` are the patterns' words, ``members`` their sources. The k-th
     use of a pattern's words costs k. Targets that the patterns can't reach
-    are met as far as possible.
+    are met as far as possible. All amounts are whole words, so none is too
+    small to count. A source that shares no pattern with another, and has one
+    pattern only, takes what it needs; the flow runs over the rest.
     """
+    patterns = [0] * len(targets)
+    for own in members:
+        for s in own:
+            patterns[s] += 1
+    alone = [len(own) == 1 and patterns[own[0]] == 1 for own in members]
+    rest = [p for p in range(len(supplies)) if not alone[p]]
+    flows = [{own[0]: min(targets[own[0]], MAX_REPEATS * supply)} if lone else {} for supply, own, lone in zip(supplies, members, alone)]
+    sources = sorted({s for p in rest for s in members[p]})
+    place = {s: k for k, s in enumerate(sources)}
+    for p, found in zip(rest, _flow([supplies[p] for p in rest], [[place[s] for s in members[p]] for p in rest], [targets[s] for s in sources])):
+        flows[p] = {sources[k]: amount for k, amount in found.items()}
+    return [{s: amount for s, amount in flow.items() if amount} for flow in flows]
+
+
+def _flow(supplies: Sequence[int], members: Sequence[Sequence[int]], targets: Sequence[int]) -> list[dict[int, int]]:
+    """The flow itself, by cheapest paths."""
     n, start, end = len(supplies), len(supplies) + len(targets), len(supplies) + len(targets) + 1
     arcs: list[list[_Arc]] = [[] for _ in range(end + 1)]
 
-    def connect(a: int, b: int, room: float, cost: float) -> None:
+    def connect(a: int, b: int, room: int, cost: int) -> None:
         arcs[a].append(_Arc(b, room, cost, len(arcs[b])))
-        arcs[b].append(_Arc(a, 0.0, -cost, len(arcs[a]) - 1))
+        arcs[b].append(_Arc(a, 0, -cost, len(arcs[a]) - 1))
 
     for p, supply in enumerate(supplies):
         for k in range(MAX_REPEATS):
-            connect(start, p, float(supply), float(k))
+            connect(start, p, supply, k)
         for s in members[p]:
-            connect(p, n + s, float("inf"), 0.0)
+            connect(p, n + s, MAX_REPEATS * supply, 0)
     for s, target in enumerate(targets):
-        connect(n + s, end, float(target), 0.0)
-    least = 1e-9 * max(1.0, sum(targets))
+        connect(n + s, end, target, 0)
     while True:
-        costs, via, queue = {start: 0.0}, {}, [start]
+        costs, via, queue = {start: 0}, {}, [start]
         for a in queue:
             for k, arc in enumerate(arcs[a]):
-                if arc.room > least and costs[a] + arc.cost < costs.get(arc.end, float("inf")):
+                if arc.room > 0 and costs[a] + arc.cost < costs.get(arc.end, float("inf")):
                     costs[arc.end], via[arc.end] = costs[a] + arc.cost, (a, k)
                     queue.append(arc.end)
         if end not in costs:
@@ -97,7 +114,7 @@ def min_cost_flow(supplies: Sequence[float], members: Sequence[Sequence[int]], t
     flows = []
     for p in range(n):
         own = {arc.end - n: arcs[arc.end][arc.back].room for arc in arcs[p] if n <= arc.end < start}
-        flows.append({s: amount for s, amount in own.items() if amount > 0})
+        flows.append(own)
     return flows
 
 
@@ -125,11 +142,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
     members = [[place[x] for x in row["sources"] or []] for row in patterns]
     sizes = [sum(row["size"] for row, own in zip(patterns, members) if k in own) for k in range(len(names))]
     shares = source_targets(sizes, [weights[k % len(weights)] for k in range(len(names))])
-    flows = min_cost_flow([row["size"] for row in patterns], members, shares)
+    flows = min_cost_flow([row["size"] for row in patterns], members, [round(share) for share in shares])
     plan = []
     for row, own, flow in zip(patterns, members, flows):
-        passes = min(MAX_REPEATS, int((sum(flow.values()) + 1e-6) // row["size"])) if row["size"] else 0
-        rest = max(0.0, sum(flow.values()) - passes * row["size"])
+        passes = min(MAX_REPEATS, sum(flow.values()) // row["size"]) if row["size"] else 0
+        rest = float(sum(flow.values()) - passes * row["size"])
         first = own[0] if own else None
         plan.append((row["pattern"], passes, rest, sizes[first] if own else 0, shares[first] if own else 0.0))
     plan = spark.createDataFrame(plan, "pattern long, passes int, rest double, source_size long, target double")
