@@ -20,15 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlens.llm.samples import held_out, label_sample
+from plantlens.llm.samples import held_out, sample_texts
 from plantlens.llm.tables import map_batches
 from plantlens.llm.text_arrays import LOWER, Texts, Words, draws, find_words, hash_words, mix, runs, texts_of
 
 BUCKETS = 1 << 16
 
-#: Documents of each language that the tagger is fitted on, at most, and words taken of each.
+#: Documents of each language that the tagger is fitted on, at most.
 SAMPLE_PER_LANGUAGE = 400
-SAMPLE_WORDS = 64
 
 UNKNOWN = "und"
 
@@ -165,35 +164,19 @@ def fit_tagger(texts: list[str], labels: list[str], rounds: int = 240, batch: in
     return tagger
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``SAMPLE_WORDS`` words from the middle of each text."""
-    for batch in batches:
-        rows = []
-        for start, end, texts in runs(batch.column("text")):
-            words, data = find_words(texts), texts.data.tobytes()
-            for k, label in enumerate(batch.column("label").slice(start, end - start).to_pylist()):
-                a, b = words.bounds[k], words.bounds[k + 1]
-                a = max(a, (a + b - SAMPLE_WORDS) // 2)
-                b = min(b, a + SAMPLE_WORDS)
-                rows.append({"label": label, "text": data[words.starts[a] : words.ends[b - 1]].decode() if b > a else ""})
-        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("label", pa.string()), ("text", pa.string())]))
-
-
-def languages(docs: DataFrame) -> DataFrame:
+def languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """Learn the languages that ``lang`` names and predict the main language of every text.
 
     Reads ``doc_id``, ``text`` and ``lang``; other columns are ignored. The
-    tagger is fitted on up to ``SAMPLE_PER_LANGUAGE`` documents of each
+    tagger is fitted on the whole texts of up to ``per_language`` documents of each
     language, never held-out ones, and predictions use the text alone. One row
     per input row: doc_id, held_out, lang_pred, score (the language's share of
     the words, weighed by probability) and shares (of every language). A null
     text, one without a letter, and every text if no language could be
     learned, are ``und`` with score 0.
     """
-    sample = F.broadcast(label_sample(docs, "lang", SAMPLE_PER_LANGUAGE))
     text = F.col("text").cast("string").alias("text")
-    examples = docs.select("doc_id", text).join(sample, "doc_id").where("text is not null").select("label", "text")
-    found = sorted((row["label"], row["text"]) for row in map_batches(examples, _stretches, "label string, text string").collect())
+    found = sorted((row["label"], row["text"]) for row in sample_texts(docs, docs, "lang", per_language).collect())
     tagger = fit_tagger([text for _, text in found], [label for label, _ in found])
     names = np.array([*tagger.languages, UNKNOWN], dtype=object)
 

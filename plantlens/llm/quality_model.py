@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlens.llm.samples import held_out, label_sample
+from plantlens.llm.samples import held_out, sample_texts
 from plantlens.llm.tables import map_batches
 from plantlens.llm.text_arrays import Texts, find_words, hash_words, runs
 
@@ -95,18 +95,17 @@ def fit_embeddings(rows: list[np.ndarray], shares: list[np.ndarray], labels: np.
     return table @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0])
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
     """Learn from labelled documents how likely a text is of quality 1, and score every text.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` and ``quality`` (0,
     1 or null) of ``labels``; other columns are ignored. The model is fitted on
-    up to ``SAMPLE_PER_LABEL`` documents of each quality, never held-out ones.
+    up to ``per_label`` documents of each quality, never held-out ones.
     One row per input row: doc_id, held_out, score (0 to 1) and predicted. A
     null text is an empty one and gets the model's prior.
     """
     known = labels.where(F.col("quality").isin(0, 1))
-    sample = F.broadcast(label_sample(known, "quality", SAMPLE_PER_LABEL))
-    examples = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id").select(F.col("label").cast("int"), "text")
+    examples = sample_texts(docs, known, "quality", per_label).select(F.col("label").cast("int"), "text")
     found = map_batches(examples, _sparse, "label int, rows array<int>, shares array<float>").toArrow()
     found = found.sort_by("label").to_pydict() if found.num_rows else {"label": [], "rows": [], "shares": []}
     order = sorted(range(len(found["label"])), key=lambda k: (found["label"][k], found["rows"][k], found["shares"][k]))
