@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantlens.session import scratch_path
+
 
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` with exactly the schema's columns, in its order and types."""
@@ -61,3 +63,14 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stored(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    What follows starts from the written rows, so nothing upstream runs twice
+    and a lost executor costs only its own tasks.
+    """
+    path = scratch_path(df.sparkSession, label)
+    replace_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
