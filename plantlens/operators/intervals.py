@@ -215,3 +215,40 @@ def busy_periods(
         "runs",
         ((F.col("_end") - F.col("_period")).cast("double") / F.lit(float(MICROS_PER_MINUTE))).alias("busy_minutes"),
     )
+
+
+def daily_gaps(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, hours: tuple[int, int] = (0, 24)
+) -> DataFrame:
+    """Maximal stretches per key and day that no [start, end) covers, from ``hours[0]``:00 to ``hours[1]``:00.
+
+    Days on which nothing lies in those hours are left out, as are stretches
+    without a length. Returns ``keys``, ``day``, ``gap_start`` and ``gap_end``.
+
+    Each hour is solved on its own: its gaps lie between the furthest end so
+    far and the next start. An hour has at most one gap at either border, and
+    only those are put together across hours, a few dozen per key and day
+    however many intervals there are.
+    """
+    keys, width = list(keys), MICROS_PER_HOUR
+    base = intervals.select(*keys, to_micros(F.col(start)).alias("_s"), to_micros(F.col(end)).alias("_e")).where(F.col("_e") > F.col("_s"))
+    hour = F.pmod(F.col("_b"), F.lit(24))
+    pieces = split_at_buckets(base, "_s", "_e", width).where((hour >= hours[0]) & (hour < hours[1]))
+    pieces = materialize(pieces.groupBy(*keys, "_b", "_ps").agg(F.max("_pe").alias("_pe")))
+    # The border of the hour stands for a last piece, so what is left at its end is a gap like the others.
+    days = pieces.select(*keys, F.floor(F.col("_b") / 24).alias("_d")).distinct()
+    every_hour = days.select(*keys, F.explode(F.sequence(F.col("_d") * 24 + hours[0], F.col("_d") * 24 + (hours[1] - 1))).alias("_b"))
+    border = (F.col("_b") + 1) * width
+    pieces = pieces.unionByName(every_hour.select(*keys, "_b", border.alias("_ps"), border.alias("_pe")))
+    before = F.max("_pe").over(Window.partitionBy(*keys, "_b").orderBy("_ps").rowsBetween(Window.unboundedPreceding, -1))
+    gaps = pieces.select(*keys, "_b", F.coalesce(before, F.col("_b") * width).alias("_gs"), F.col("_ps").alias("_ge"))
+    gaps = gaps.where("_ge > _gs").withColumn("_d", F.floor(F.col("_b") / 24))
+
+    at_border = (F.col("_gs") % width == 0) | (F.col("_ge") % width == 0)
+    own = Window.partitionBy(*keys, "_d").orderBy("_gs")
+    new = F.coalesce(F.col("_gs") != F.lag("_ge").over(own), F.lit(True)).cast("int")
+    chained = gaps.where(at_border).withColumn("_new", new).withColumn("_chain", F.sum("_new").over(own))
+    chained = chained.groupBy(*keys, "_d", "_chain").agg(F.min("_gs").alias("_gs"), F.max("_ge").alias("_ge")).drop("_chain")
+    found = gaps.where(~at_border).select(chained.columns).unionByName(chained)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("_d").cast("int"))
+    return found.select(*keys, day.alias("day"), from_micros(F.col("_gs")).alias("gap_start"), from_micros(F.col("_ge")).alias("gap_end"))
