@@ -9,6 +9,7 @@ wrote, so a rerun over the same input leaves the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -19,9 +20,10 @@ from plantlens.functions.columns import calendar_day
 from plantlens.operators.intervals import MICROS_PER_MINUTE, to_micros
 from plantlens.operators.loads import LoadResult, classify_rows, write_load
 from plantlens.plans.sensor_quality import defined_sensors
+from plantlens.session import scratch_path
 from plantlens.sources.schemas import SCHEMAS
 from plantlens.sources.tables import read_table
-from plantlens.sources.writers import append_rows
+from plantlens.sources.writers import append_rows, read_back, stored
 
 SENSOR = ["data_source", "address"]
 READING_KEY = ["data_source", "address", "timestamp"]
@@ -327,34 +329,48 @@ def append_backfilled_runs(produktion: DataFrame, run_table_path: str) -> None:
 # -- jobs: (spark, root) -> DataFrame over the plant tables under ``root`` --
 
 
+def _tables_of(spark: SparkSession, result: LoadResult, label: str, write: Callable = write_load) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the quarantined rows of a load, written to two new tables and read from there."""
+    path = scratch_path(spark, label)
+    write(result, f"{path}/accepted", f"{path}/quarantine")
+    return read_back(spark, f"{path}/accepted", result.accepted.schema), read_back(spark, f"{path}/quarantine", result.rejected.schema)
+
+
 def sensor_definitions_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_sensor_definitions(read_table(spark, root, "sensor_definitions")).accepted
+    return _tables_of(spark, load_sensor_definitions(read_table(spark, root, "sensor_definitions")), "sensor-definitions", write_sensor_definitions)[0]
 
 
 def measurements_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_measurements(read_table(spark, root, "measurements"), read_table(spark, root, "sensor_definitions")).accepted
+    result = load_measurements(read_table(spark, root, "measurements"), read_table(spark, root, "sensor_definitions"))
+    return _tables_of(spark, result, "measurements", write_measurements)[0]
 
 
 def measurements_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    return measurements_quarantine(read_table(spark, root, "measurements"), read_table(spark, root, "sensor_definitions"))
+    return stored(measurements_quarantine(read_table(spark, root, "measurements"), read_table(spark, root, "sensor_definitions")), "measurements-quarantine")
 
 
 def auftrag_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_orders(read_table(spark, root, "auftrag")).accepted
+    return _tables_of(spark, load_orders(read_table(spark, root, "auftrag")), "orders")[0]
 
 
 def auftrag_position_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_order_lines(read_table(spark, root, "auftrag_position")).accepted
+    return _tables_of(spark, load_order_lines(read_table(spark, root, "auftrag_position")), "order-lines")[0]
 
 
 def produktion_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_runs(read_table(spark, root, "produktion")).accepted
+    return _tables_of(spark, load_runs(read_table(spark, root, "produktion")), "runs")[0]
 
 
 def produktion_id_backfill_job(spark: SparkSession, root: str) -> DataFrame:
-    return backfill_run_ids(read_table(spark, root, "produktion"))
+    """All runs as appended to a new run table."""
+    path, schema = scratch_path(spark, "backfilled-runs"), SCHEMAS["produktion"]
+    append_rows(backfill_run_ids(read_table(spark, root, "produktion")), path, schema)
+    return read_back(spark, path, schema)
 
 
 def manufacturing_dimension_load_job(spark: SparkSession, root: str) -> DataFrame:
-    tables = {name: read_table(spark, root, name) for name, _ in DIMENSIONS}
-    return dimension_load_summary(load_dimensions(tables))
+    """Writes the four tables and their quarantines, and sums up what was loaded."""
+    results = load_dimensions({name: read_table(spark, root, name) for name, _ in DIMENSIONS})
+    path = scratch_path(spark, "dimensions")
+    write_dimensions(results, f"{path}/accepted", f"{path}/quarantine")
+    return dimension_load_summary(results)

@@ -42,7 +42,9 @@ from plantlens.plans.common import (
     distinct_orders,
     distinct_runs,
 )
+from plantlens.session import scratch_path
 from plantlens.sources.tables import read_table
+from plantlens.sources.writers import read_back
 
 _D = "(epoch_us(endzeit) - epoch_us(startzeit)) / 60000000.0"
 _RUNS = "(SELECT DISTINCT * FROM produktion)"
@@ -595,6 +597,8 @@ def production_run_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def production_fact_table_job(spark: SparkSession, root: str) -> DataFrame:
-    return production_fact_table(
-        *_t(spark, root, "produktion", "maschine", "auftrag_position", "zahnradtyp", "auftrag", "kunde")
-    )
+    """The fact table as stored by start day."""
+    facts = production_fact_table(*_t(spark, root, "produktion", "maschine", "auftrag_position", "zahnradtyp", "auftrag", "kunde"))
+    path = scratch_path(spark, "production-facts")
+    write_production_fact_table(facts, path)
+    return read_back(spark, path, facts.schema)

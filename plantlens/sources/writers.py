@@ -65,12 +65,17 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def stored(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table written at ``path``, with its columns in the schema's order."""
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     What follows starts from the written rows, so nothing upstream runs twice
     and a lost executor costs only its own tasks.
     """
     path = scratch_path(df.sparkSession, label)
-    replace_table(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    replace_table(df, path)
+    return read_back(df.sparkSession, path, df.schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from datetime import datetime
 
 from conftest import assert_same_rows, scale_dir, spark_rows
@@ -10,6 +12,7 @@ from plantlens.plans import loads as L
 from plantlens.plans import orders as O
 from plantlens.plans import production as P
 from plantlens.plans import sensor_stats as S
+from plantlens.session import checkpoint_root
 from plantlens.sources.schemas import PRODUKTION
 from plantlens.sources.tables import read_table
 from plantlens.sources.writers import append_rows
@@ -104,3 +107,16 @@ def test_generated_readings_and_sensor_list_are_written_by_day_and_replaced(spar
     result = L.load_sensor_definitions(sensors)
     L.write_sensor_definitions(result, str(tmp_path / "sensors"), str(tmp_path / "sensor_quarantine"))
     assert spark.read.parquet(str(tmp_path / "sensors")).count() == result.accepted.count()
+
+
+def test_load_jobs_leave_their_tables(spark):
+    """The accepted and the quarantined rows of the registered loads are on disk, readings by day."""
+    before = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/plantlens/*"))
+    accepted = {job.__name__: job(spark, scale_dir("odd")).count() for job in (L.measurements_load_job, L.auftrag_load_job, L.produktion_load_job)}
+    folders = sorted(set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/plantlens/*")) - before)
+    assert [os.path.basename(f).rsplit("-", 1)[0] for f in folders] == ["measurements", "orders", "runs"]
+    for folder, rows in zip(folders, accepted.values()):
+        assert spark.read.parquet(f"{folder}/accepted").count() == rows
+        assert spark.read.parquet(f"{folder}/quarantine").where("reason IS NULL").count() == 0
+    assert spark.read.parquet(f"{folders[0]}/quarantine").count() > 0
+    assert glob.glob(f"{folders[0]}/accepted/day=2025-01-*")
