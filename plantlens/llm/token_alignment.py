@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlens.llm.known_words import DistinctWords, KnownWords, kept, spans
 from plantlens.llm.tables import map_batches, written
-from plantlens.llm.text_arrays import Texts, runs
+from plantlens.llm.text_arrays import Texts, Words, runs
 
 #: Tokens of the first tokenizer after which a lane ends at the next shared token end.
 LANE_TOKENS = 256
@@ -30,21 +32,34 @@ LANE_TOKENS = 256
 #: Pairs linked in the most documents are broadcast, at most this many; the rest are joined by a shuffle.
 COMMON_PAIRS = 300_000
 
+#: Different pieces of text whose ids a process remembers.
+KNOWN_PIECES = 1 << 18
+
+#: Stands for a piece of text whose tokens don't give back its bytes.
+LOST = (1 << 32) - 1
+
 #: An id pair as one number.
 _SHIFT = 32
 
+#: First bytes of characters that include white space outside ASCII.
+_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
 
-class TokenBytes:
-    """A way to encode texts, and the bytes behind each id, one after another."""
+class Tokens:
+    """Ids of pieces of text under one tokenizer, and how many bytes each id stands for."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], pieces: list[bytes]):
-        self.encode = encode
-        self.pool = np.frombuffer(b"".join(pieces), np.uint8)
-        self.lengths = np.array([len(piece) for piece in pieces], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], names: list[bytes]):
+        self.encode, self.names = encode, names
+        self.lengths = np.array([len(name) for name in names], np.int64)
+        self.known = KnownWords(self._checked, KNOWN_PIECES)
 
+    def _checked(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each piece, or ``LOST`` where they don't give back its bytes."""
+        found = [ids if b"".join([self.names[k] for k in ids]) == piece.encode() else [LOST] for piece, ids in zip(pieces, self.encode(pieces))]
+        return np.array([k for ids in found for k in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
 
-def byte_level_tokens(tokenizer: str) -> TokenBytes:
+
+def byte_level_tokens(tokenizer: str) -> Tokens:
     """A byte-level BPE from its JSON description; special tokens inside texts are plain text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -54,30 +69,44 @@ def byte_level_tokens(tokenizer: str) -> TokenBytes:
     # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from U+0100 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(k): k for k in plain}
-    byte_of |= {chr(256 + k): byte for k, byte in enumerate(byte for byte in range(256) if byte not in byte_of.values())}
+    byte_of |= {chr(256 + k): byte for k, byte in enumerate(sorted(set(range(256)) - set(plain)))}
     special = model.get_added_tokens_decoder()
     names = [model.id_to_token(k) or "" for k in range(model.get_vocab_size())]
-    pieces = [name.encode() if k in special else bytes(byte_of[char] for char in name) for k, name in enumerate(names)]
+    names = [name.encode() if k in special else bytes(byte_of[char] for char in name) for k, name in enumerate(names)]
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(one.ids, np.int64) for one in model.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+    def encode(pieces: list[str]) -> list[list[int]]:
+        return [one.ids for k in range(0, len(pieces), 4096) for one in model.encode_batch_fast(pieces[k : k + 4096], add_special_tokens=False)]
 
-    return TokenBytes(encode, pieces)
+    return Tokens(encode, names)
 
 
-def piece_tokens(model: bytes) -> TokenBytes:
+def piece_tokens(model: bytes) -> Tokens:
     """A sentencepiece model, which puts a space before each text by itself."""
     from sentencepiece import SentencePieceProcessor
 
     own = SentencePieceProcessor(model_proto=model)
     names = [own.id_to_piece(k) for k in range(own.get_piece_size())]
-    pieces = [bytes([int(name[3:-1], 16)]) if own.is_byte(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)]
-    return TokenBytes(lambda texts: [np.array(ids, np.int64) for ids in own.encode(texts, num_threads=1)], pieces)
+    if any("▁" in name.lstrip("▁") for name in names):
+        raise ValueError("the model has pieces that go on after a space")
+    names = [bytes([int(name[3:-1], 16)]) if own.is_byte(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)]
+    return Tokens(lambda pieces: own.encode([piece[1:] for piece in pieces], num_threads=1), names)
+
 
+def text_pieces(texts: Texts) -> tuple[np.ndarray, Words]:
+    """All texts with a space before each, cut before every single space within.
 
-def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The places of several ranges, one range after another."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
+    No token of either kind goes on across such a cut. A space next to white
+    space, or to a character that could be white space outside ASCII, is no cut.
+    """
+    lengths = np.diff(texts.offsets)
+    data = np.insert(texts.data, texts.offsets[:-1][lengths > 0], 32)
+    offsets = np.concatenate([[0], np.cumsum(lengths + (lengths > 0))])
+    padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
+    before, after = padded[2:-2], padded[4:]
+    cut = (data == 32) & (before > 32) & (after > 32) & ~_WIDE_SPACE[after] & ~_WIDE_SPACE[padded[1:-3]] & ~_WIDE_SPACE[padded[:-4]]
+    cut[offsets[:-1][lengths > 0]] = True
+    starts = np.flatnonzero(cut)
+    return data, Words(starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets))
 
 
 def _lanes(ends_a: np.ndarray, ends_b: np.ndarray, bounds_a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,44 +170,38 @@ def _written_groups(ids: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray
     return [out[a + 1 : b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
 
 
-def _align(texts: Texts, a: TokenBytes, b: TokenBytes) -> dict:
+def _align(texts: Texts, sides: tuple[Tokens, Tokens]) -> dict:
     """Counts, group digest and linked id pairs of each text of a run."""
     n = len(texts)
-    data = texts.data.tobytes()
-    plain = [data[x:y].decode() for x, y in zip(texts.offsets[:-1], texts.offsets[1:])]
-    spaced = [b" " + data[x:y] for x, y in zip(texts.offsets[:-1], texts.offsets[1:])]
-    ids = [side.encode(plain) for side in (a, b)]
-    same = np.array([len(text) > 1 for text in spaced], dtype=bool)
-    for side, own in zip((a, b), ids):
-        lengths = np.array([len(x) for x in own], np.int64)
-        flat = np.concatenate([np.zeros(0, np.int64), *own])
-        joined = side.pool[spans(side.starts[flat], side.lengths[flat])].tobytes()
-        ends = np.cumsum(np.bincount(np.repeat(np.arange(n), lengths), side.lengths[flat], n)).astype(np.int64)
-        same &= [joined[y - len(text) : y] == text if y - x == len(text) else False for x, y, text in zip([0, *ends[:-1]], ends, spaced)]
-    ids = [[x if keep else x[:0] for x, keep in zip(own, same)] for own in ids]
-    counts = [np.array([len(x) for x in own], np.int64) for own in ids]
+    data, pieces = text_pieces(texts)
+    distinct, owners = DistinctWords(data, pieces), pieces.owners()
+    found = [side.known.ids(distinct) for side in sides]
+    text_of = [np.repeat(owners, lengths) for _, lengths in found]
+    same = np.diff(texts.offsets) > 0
+    for (ids, _), own in zip(found, text_of):
+        same[own[ids == LOST]] = False
+    flat = [ids[same[own]].astype(np.int64) for (ids, _), own in zip(found, text_of)]
+    text_of = [own[same[own]] for own in text_of]
+    counts = [np.bincount(own, minlength=n) for own in text_of]
     bounds = [np.concatenate([[0], np.cumsum(own)]) for own in counts]
-    flat = [np.concatenate([np.zeros(0, np.int64), *own]) for own in ids]
-    found = {"n_a": counts[0], "n_b": counts[1], "n_groups": np.zeros(n, np.int64), "n_links": np.zeros(n, np.int64)}
+    totals = {"n_a": counts[0], "n_b": counts[1], "n_groups": np.zeros(n, np.int64), "n_links": np.zeros(n, np.int64)}
     digests, pairs, times, pair_bounds = [""] * n, np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(n + 1, np.int32)
     if len(flat[0]):
-        ends = [np.cumsum(side.lengths[own]) for side, own in zip((a, b), flat)]
-        links_a, links_b, *cuts = lockstep(*ends, bounds[0])
+        links_a, links_b, *cuts = lockstep(*(np.cumsum(side.lengths[own]) for side, own in zip(sides, flat)), bounds[0])
         groups = []
         for own, cut in zip(flat, cuts):
             last = np.zeros(len(own), np.int64)
             last[cut] = 1
             groups.append(np.cumsum(last) - last)
-        text_of = np.repeat(np.arange(n), counts[0])
-        found["n_groups"], found["n_links"] = (np.bincount(text_of[x], minlength=n) for x in (cuts[0], links_a))
+        totals["n_groups"], totals["n_links"] = (np.bincount(text_of[0][x], minlength=n) for x in (cuts[0], links_a))
         digests = [hashlib.sha256(x).hexdigest() if keep else "" for x, keep in zip(_written_groups(tuple(flat), tuple(groups), tuple(bounds)), same)]
-        keys, owners = (flat[0][links_a] << _SHIFT) + flat[1][links_b], text_of[links_a]
+        keys, owners = (flat[0][links_a] << _SHIFT) + flat[1][links_b], text_of[0][links_a]
         order = np.lexsort((keys, owners))
         keys, owners = keys[order], owners[order]
         first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])))
         pairs, times = keys[first], np.diff(np.append(first, len(keys))).astype(np.int32)
         pair_bounds = np.searchsorted(owners[first], np.arange(n + 1)).astype(np.int32)
-    return found | {
+    return totals | {
         "groups_sha256": digests,
         "pairs": pa.ListArray.from_arrays(pa.array(pair_bounds), pa.array(pairs)),
         "times": pa.ListArray.from_arrays(pa.array(pair_bounds), pa.array(times)),
@@ -204,13 +227,13 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
         tokenizer = file.read()
     with open(piece_path, "rb") as file:
         model = file.read()
+    name = f"tokens {zlib.crc32(tokenizer.encode())} {zlib.crc32(model)}"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = None
+        sides = kept(name, lambda: (byte_level_tokens(tokenizer), piece_tokens(model)))
         for batch in batches:
-            sides = sides or (byte_level_tokens(tokenizer), piece_tokens(model))
             for start, end, texts in runs(batch.column("text")):
-                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(start, end - start), **_align(texts, *sides)})
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(start, end - start), **_align(texts, sides)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"

@@ -23,17 +23,18 @@ TEXTS = {
     0: None, 1: "", 2: " ", 3: "a", 4: "Hello world, hello tokens!", 5: "Hello world, hello tokens!", 6: "<|endoftext|> <s> </s> <0x41>",
     7: "naïve café 日本語 \U0001f600\U0001f468‍\U0001f469 é", 8: "▁ looks like a space", 9: "tabs\t\tand\r\n\n  spaces   ", 10: "x" * 3000,
     11: " ".join("".join(random.Random(k).choices("abcdefgh", k=k % 9 + 1)) for k in range(6000)), 12: "nul\x00byte", 13: "1234567 89.10",
+    14: "wide\u3000 \u00a0x a \u00a0 b \u2003c  d   e \u0085 f « g » \u2009 it's we'll", 15: "a  b   c \n d\n e \t f \x1f g \x7f h", 16: "e \u0301x ﬁ ½ Å",
 }
 
 
 def brute_force() -> dict[int, tuple]:
     first, second = Tokenizer.from_file(BYTE_LEVEL), SentencePieceProcessor(model_file=PIECES)
     first.encode_special_tokens = True
-    sides, found, documents = token_alignment.byte_level_tokens(open(BYTE_LEVEL).read()), {}, Counter()
+    names, found, documents = token_alignment.byte_level_tokens(open(BYTE_LEVEL).read()).names, {}, Counter()
     for k, text in TEXTS.items():
         whole = b" " + (text or "").encode()
         a, b = first.encode(" " + (text or ""), add_special_tokens=False).ids, second.encode(text or "")
-        pieces_a = [sides.pool[sides.starts[x] : sides.starts[x] + sides.lengths[x]].tobytes() for x in a]
+        pieces_a = [names[x] for x in a]
         pieces_b = [bytes([int(second.id_to_piece(x)[3:5], 16)]) if second.is_byte(x) else second.id_to_piece(x).replace("▁", " ").encode() for x in b]
         if not text or b"".join(pieces_a) != whole or b"".join(pieces_b) != whole:
             found[k] = None
