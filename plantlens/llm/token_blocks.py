@@ -30,8 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantlens.llm.known_words import DistinctWords, KnownWords, kept
 from plantlens.llm.tables import map_batches
-from plantlens.llm.text_arrays import LOWER, Texts, Words, find_words, hash_words, runs
+from plantlens.llm.text_arrays import LOWER, Texts, Words, find_words, runs
 
 BLOCK = 512
 PERCENTILE = 90
@@ -39,8 +40,8 @@ PERCENTILE = 90
 #: Ids after which a frame is closed.
 FRAME_IDS = 1 << 17
 
-#: Different words whose ids a task remembers.
-KNOWN_WORDS = 1 << 19
+#: Different words whose ids a process remembers.
+KNOWN_WORDS = 1 << 18
 
 #: ASCII punctuation but the apostrophe, which tokenizers may join to letters.
 _MARKS = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
@@ -131,16 +132,11 @@ def decode_ids(frame: bytes, first: int = 0, end: int | None = None) -> np.ndarr
     return ids[: int(n) - first * BLOCK]
 
 
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The places of several spans, one span after another."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
-
-
 class WordEncoder:
     """Token ids of whole texts, encoding each different word once.
 
-    For tokenizers that never join what white space separates. Words seen
-    before in the task are looked up by a 64-bit hash.
+    For tokenizers that drop white space and never join what it separates;
+    another one is refused.
     """
 
     def __init__(self, tokenizer: str, end_id: int):
@@ -153,7 +149,9 @@ class WordEncoder:
         self.special = [text.lower().encode() for text in special.values()]
         self.folds = self._same("AZ", "az")
         self.splits = all(self._same("a" + chr(k) + "b", "a", chr(k), "b") for k in np.flatnonzero(_MARKS))
-        self.forget()
+        if not all(self._same(f" {white}a{white} b{white}", "a", "b") for white in " \t\n\v\f\r"):
+            raise ValueError("the tokenizer keeps white space")
+        self.known = KnownWords(self.encode_words, KNOWN_WORDS)
 
     def _same(self, text: str, *parts: str) -> bool:
         """Whether a text has the ids of its parts, one after another."""
@@ -178,10 +176,6 @@ class WordEncoder:
             found = Words(starts, np.sort(np.concatenate([found.ends, between])), np.searchsorted(starts, texts.offsets))
         return data, found
 
-    def forget(self) -> None:
-        self.keys, self.spans = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64)
-        self.pool, self.size = [np.array([self.end_id], np.uint32)], 1
-
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and each word's number of ids.
 
@@ -205,29 +199,12 @@ class WordEncoder:
             marks = np.cumsum(lengths + 1) - 1
         return np.delete(ids, marks), lengths
 
-    def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids with an end id after each text, and each text's number of ids."""
         data, words = self.words(texts)
-        hashes, first, which = np.unique(hash_words(data, words), return_index=True, return_inverse=True)
-        if len(self.keys) > KNOWN_WORDS:
-            self.forget()
-        new = np.flatnonzero(~np.isin(hashes, self.keys, assume_unique=True))
-        if len(new):
-            data = data.tobytes()
-            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            flat, lengths = self.encode_words([data[a:b].decode() for a, b in spans])
-            starts = self.size + np.cumsum(lengths) - lengths
-            keys = np.concatenate([self.keys, hashes[new]])
-            order = np.argsort(keys)
-            self.keys = keys[order]
-            self.spans = np.concatenate([self.spans, np.stack([starts, lengths], 1)])[order]
-            self.pool, self.size = [np.concatenate([*self.pool, flat])], self.size + len(flat)
-        spans = self.spans[np.searchsorted(self.keys, hashes)][which]
-        spans = np.insert(spans, words.bounds[1:], [0, 1], axis=0)
-        ids = self.pool[0][ragged(spans[:, 0], spans[:, 1])]
-        total = np.concatenate([[0], np.cumsum(spans[:, 1])])
-        ends = total[words.bounds[1:] + np.arange(1, len(texts) + 1)]
-        return ids, np.diff(ends, prepend=0)
+        ids, lengths = self.known.ids(DistinctWords(data, words))
+        ends = np.concatenate([[0], np.cumsum(lengths)])[words.bounds[1:]]
+        return np.insert(ids, ends, np.uint32(self.end_id)), np.diff(ends, prepend=0) + 1
 
 
 def write_token_blocks(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 1) -> None:
@@ -243,7 +220,8 @@ def write_token_blocks(docs: DataFrame, tokenizer_path: str, path: str, end_id:
         tokenizer = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, frame = None, None, 0
+        encoder = kept(f"words {zlib.crc32(tokenizer.encode())} {end_id}", lambda: WordEncoder(tokenizer, end_id))
+        shard, frame = None, 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
         def close() -> pa.RecordBatch:
@@ -260,7 +238,6 @@ def write_token_blocks(docs: DataFrame, tokenizer_path: str, path: str, end_id:
             [("shard", pa.int64()), ("frame", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("ids", pa.binary())]
         )
         for batch in batches:
-            encoder = encoder or WordEncoder(tokenizer, end_id)
             for start, end, texts in runs(batch.column("text")):
                 doc_ids = batch.column("doc_id").slice(start, end - start).to_pylist()
                 shard = next((x for x in doc_ids if x is not None), None) if shard is None else shard
