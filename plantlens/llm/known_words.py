@@ -19,13 +19,20 @@ def kept(name: str, make: Callable[[], Kept]) -> Kept:
     A process holds one such object, so a task that asks for another name
     frees the last one. It must not change what the tasks return.
     """
+    release(name)
     held = sys.__dict__.setdefault("_held_for_later_tasks", {})
     if name not in held:
-        held.clear()
         held[name] = make()
     return held[name]
 
 
+def release(keep: str | None = None) -> None:
+    """Free what the process holds for later tasks, unless its name is ``keep``."""
+    held = sys.__dict__.get("_held_for_later_tasks", {})
+    if keep not in held:
+        held.clear()
+
+
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places of several ranges, one range after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))

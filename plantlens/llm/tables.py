@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlens.llm.known_words import release
 from plantlens.session import scratch_path
 
 #: A side of a join is broadcast up to this many rows of a few narrow columns.
@@ -41,13 +42,17 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if len(df.select(F.lit(1)).limit(limit + 1).groupBy().count().where(F.col("count") <= limit).take(1)) else df
 
 
-def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+def map_batches(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema, keep: str | None = None
+) -> DataFrame:
     """``df.mapInArrow(work, schema)`` whose workers hand free memory back after each batch and at the end.
 
     Workers live next to the executor's own memory, also while they are idle.
+    What a process holds for later tasks goes too, unless ``keep`` names it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release(keep)
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
         def give_back() -> None:

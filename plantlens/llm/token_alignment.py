@@ -237,7 +237,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
-    aligned = map_batches(docs.select("doc_id", F.col("text").cast("string").alias("text")), align, schema)
+    aligned = map_batches(docs.select("doc_id", F.col("text").cast("string").alias("text")), align, schema, keep=name)
     aligned = written(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
 
     counts = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("documents"))

@@ -218,9 +218,10 @@ def write_token_blocks(docs: DataFrame, tokenizer_path: str, path: str, end_id:
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
+    name = f"words {zlib.crc32(tokenizer.encode())} {end_id}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept(f"words {zlib.crc32(tokenizer.encode())} {end_id}", lambda: WordEncoder(tokenizer, end_id))
+        encoder = kept(name, lambda: WordEncoder(tokenizer, end_id))
         shard, frame = None, 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
@@ -249,7 +250,7 @@ def write_token_blocks(docs: DataFrame, tokenizer_path: str, path: str, end_id:
             yield close()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    map_batches(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id"), encode, FRAME_SCHEMA).write.parquet(path)
+    map_batches(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id"), encode, FRAME_SCHEMA, keep=name).write.parquet(path)
 
 
 def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
