@@ -29,6 +29,9 @@ BUCKETS = 1 << 16
 #: Documents of each language that the tagger is fitted on, at most.
 SAMPLE_PER_LANGUAGE = 400
 
+#: Words whose features are found at once while fitting.
+FIT_WORDS = 1 << 14
+
 UNKNOWN = "und"
 
 
@@ -122,9 +125,14 @@ def fit_tagger(texts: list[str], labels: list[str], rounds: int = 240, batch: in
     usable = np.flatnonzero(words.counts())
     if len(tagger.languages) < 2 or not len(usable):
         return tagger
-    features, owners = word_features(data, words)
-    order = np.argsort(owners, kind="stable")
-    features, cuts = features[order], np.searchsorted(owners[order], np.arange(len(words.starts) + 1))
+    # Features of a few words at a time, as small numbers: whole texts have millions.
+    parts, counts = [], []
+    for start in range(0, len(words.starts), FIT_WORDS):
+        some = Words(words.starts[start : start + FIT_WORDS], words.ends[start : start + FIT_WORDS], words.bounds)
+        found, owners = word_features(data, some)
+        parts.append(found[np.argsort(owners, kind="stable")].astype(np.uint16))
+        counts.append(np.bincount(owners, minlength=len(some.starts)))
+    features, cuts = np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
     label_of = np.searchsorted(tagger.languages, labels)
     rng, k = np.random.default_rng(5), len(tagger.languages)
     size_w, size_m, size_f = np.full((BUCKETS, k), 1e-3), np.full((k, k), 1e-3), np.full(k, 1e-3)
