@@ -17,8 +17,12 @@ search runs in three steps:
 3. *Confirmation.* Each text of a cluster moves once, to its cluster, where
    links are decided on the full shingle sets.
 
-Long posting lists and large clusters are cut into blocks, and each pair of
-blocks is a unit of its own, so no task gets a whole hot group.
+Long posting lists and large clusters are dealt out in blocks, so no task gets
+a whole hot group, and copies are visited once. A long list of texts that have
+little more in common than its value, a boilerplate passage for example, is
+posted again under one more coordinate: a pair that agrees in enough
+coordinates also agrees in a second one, so the work grows with the list and
+not with its square.
 """
 
 from __future__ import annotations
@@ -27,11 +31,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlens.llm.components import connected_components
-from plantlens.llm.tables import group_bounds, map_batches, small_side, whole_groups, written
+from plantlens.llm.group_links import Solver, group_links
+from plantlens.llm.tables import group_bounds, map_batches, small_side, written
 from plantlens.llm.text_arrays import LOWER, draws, find_words, hash_words, mix, runs, shingle_hashes, texts_of
 
 SHINGLE_WORDS = 5
@@ -39,9 +44,9 @@ COORDINATES = 32
 MATCHES = 14
 POSTED = COORDINATES - MATCHES + 1
 
-#: Members of one block of a posting list, and shingles of one block of a cluster.
+#: Members of one block of a posting list, and characters of one block of a cluster.
 LIST_BLOCK = 4096
-CLUSTER_BLOCK = 1 << 21
+CLUSTER_BLOCK = 12 << 20
 
 
 def _distinct_shingles(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -109,43 +114,46 @@ def spanning_labels(n: int, near: Callable[[int], np.ndarray]) -> np.ndarray:
                 break
 
 
-def _links(ids: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(member, first member of its component) for the members that aren't first."""
-    rest = np.flatnonzero(labels != np.arange(len(labels)))
-    return ids[rest], ids[labels[rest]]
-
-
-def _as_links(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    a, b = (np.concatenate([np.zeros(0, np.int64), *(pair[k] for pair in found)]) for k in (0, 1))
-    return pa.record_batch({"a": a, "b": b})
-
-
-def _match_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate links within each posting list: texts whose signatures agree often enough."""
-    for batch in whole_groups(batches):
-        bounds = group_bounds(batch.column("unit").to_numpy())
-        sizes = np.diff(bounds)
-        ids = batch.column("doc_id").to_numpy()
-        column = batch.column("signature")
-        data = np.frombuffer(column.buffers()[2], np.uint8)
-        begin = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
-        signatures = data[begin : begin + len(ids) * COORDINATES].reshape(-1, COORDINATES)
-        first = np.repeat(bounds[:-1], sizes)
-        many = np.flatnonzero(np.repeat(sizes, sizes) > 1)
-        like = np.ones(len(ids), dtype=bool)
-        like[many] = (signatures[many] == signatures[first[many]]).sum(1) >= MATCHES
-        done = np.logical_and.reduceat(like, bounds[:-1])
-        plain = np.flatnonzero(np.repeat(done | (sizes == 2), sizes) & like & (first != np.arange(len(ids))))
-        found = [(ids[plain], ids[first[plain]])]
-        for g in np.flatnonzero(~done & (sizes > 2)):
-            own = signatures[bounds[g] : bounds[g + 1]]
-            labels = spanning_labels(len(own), lambda i, own=own: (own == own[i]).sum(1) >= MATCHES)
-            found.append(_links(ids[bounds[g] : bounds[g + 1]], labels))
-        yield _as_links(found)
-
-
-def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links within each cluster, decided on full shingle sets."""
+def _first_places(labels: np.ndarray) -> np.ndarray:
+    """The first place at which each member's label occurs."""
+    _, first, which = np.unique(labels, return_index=True, return_inverse=True)
+    return first[which]
+
+
+def _matching_members(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    """A solver for posting lists: joins texts whose signatures agree often enough."""
+    sizes, n = np.diff(bounds), batch.num_rows
+    column = batch.column("signature")
+    begin = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
+    signatures = np.frombuffer(column.buffers()[2], np.uint8)[begin : begin + n * COORDINATES].reshape(-1, COORDINATES)
+    first, roots = np.repeat(bounds[:-1], sizes), np.arange(n)
+    many = np.flatnonzero(np.repeat(sizes, sizes) > 1)
+    if not len(many):
+        return roots
+    like = np.ones(n, dtype=bool)
+    like[many] = (signatures[many] == signatures[first[many]]).sum(1) >= MATCHES
+    done = np.logical_and.reduceat(like, bounds[:-1])
+    roots[like] = first[like]
+    for g in np.flatnonzero(~done & (sizes > 2)):
+        own = signatures[bounds[g] : bounds[g + 1]]
+        labels = spanning_labels(len(own), lambda i, own=own: (own == own[i]).sum(1) >= MATCHES)
+        roots[bounds[g] : bounds[g + 1]] = bounds[g] + _first_places(labels)
+    return roots
+
+
+def _by_next_coordinate(posts: DataFrame) -> DataFrame:
+    """Posts under one coordinate more than before, always a later one.
+
+    The coordinates in which two texts agree, in ascending order, end so that
+    enough are left: the k-th is at most ``COORDINATES - MATCHES + k``.
+    """
+    later = posts.withColumn("next", F.explode(F.sequence(F.col("last") + 1, F.col("depth") + POSTED - 1)))
+    group = F.xxhash64("group", "next", F.expr("substring(signature, next + 1, 1)"))
+    return later.select(group.alias("group"), "doc_id", "weight", "signature", F.col("next").alias("last"), (F.col("depth") + 1).alias("depth"))
+
+
+def _confirmed_members(percent: int) -> Solver:
+    """A solver for clusters: joins texts whose full shingle sets share enough."""
 
     def linked(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         n, sizes = len(bounds) - 1, np.diff(bounds)
@@ -166,29 +174,17 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
         return spanning_labels(n, near)
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches):
-            bounds, ids, found = group_bounds(batch.column("unit").to_numpy()), batch.column("doc_id").to_numpy(), []
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                if end - start > 1:
-                    parts = [_distinct_shingles(texts) for _, _, texts in runs(batch.column("text").slice(start, end - start))]
-                    ends = np.cumsum([0] + [len(hashes) for hashes, _ in parts])
-                    cuts = [own[:-1] + at for (_, own), at in zip(parts, ends)]
-                    labels = linked(np.concatenate([hashes for hashes, _ in parts]), np.concatenate([*cuts, ends[-1:]]))
-                    found.append(_links(ids[start:end], labels))
-            yield _as_links(found)
-
-    return confirm
-
-
-def _in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
-    """``rows`` with the unit of work each belongs to: its group, or every pair of blocks that holds its own block."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return (
-        rows.withColumn("blocks", blocks)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
-        .withColumn("unit", F.xxhash64(key, F.least(own, "other"), F.greatest(own, "other")))
-    )
+    def solve(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+        roots = np.arange(batch.num_rows)
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            if end - start > 1:
+                parts = [_distinct_shingles(texts) for _, _, texts in runs(batch.column("text").slice(start, end - start))]
+                sizes = np.concatenate([np.diff(own) for _, own in parts])
+                labels = linked(np.concatenate([hashes for hashes, _ in parts]), np.concatenate([[0], np.cumsum(sizes)]))
+                roots[start:end] = start + _first_places(labels)
+        return roots
+
+    return solve
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -202,7 +198,6 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     without doc_id is linked with nothing either: its component_id is null and
     it is kept. Rows that repeat a doc_id are one document with several texts.
     """
-    links_schema = "a long, b long"
     signed = written(
         map_batches(
             docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")),
@@ -215,25 +210,24 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = written(usable.groupBy(*prints).agg(F.min("doc_id").alias("representative")), "classes")
 
-    members = usable.join(classes.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi")
-    posts = members.select("doc_id", "signature", F.explode("posted").alias("token"))
-    long_lists = members.select(F.explode("posted").alias("token")).groupBy("token").count().where(F.col("count") > LIST_BLOCK)
-    posts = posts.join(small_side(written(long_lists, "long-lists")), "token", "left")
-    lists = _in_blocks(posts, "token", F.coalesce(F.ceil(F.col("count") / LIST_BLOCK), F.lit(1)))
-    lists = lists.select("unit", "doc_id", "signature").repartition("unit").sortWithinPartitions("unit")
-    candidates = map_batches(lists, _match_lists, links_schema)
+    # The texts of a repeated id belong to one document, so their classes are linked.
+    several = usable.select("doc_id", *prints).distinct().groupBy("doc_id").count().where("count > 1").select("doc_id")
+    several = written(several, "repeated-ids")
+    repeated = usable.join(small_side(several), "doc_id").join(classes, prints).select(F.col("representative").alias("a"), F.col("doc_id").alias("b"))
+
+    representatives = classes.select(F.col("representative").alias("doc_id")).distinct()
+    members = usable.join(representatives, "doc_id", "left_semi")
+    posts = members.select(F.posexplode("posted").alias("last", "group"), "doc_id", F.lit(1).cast("long").alias("weight"), "signature")
+    posts = posts.select("group", "doc_id", "weight", "signature", "last", F.lit(1).alias("depth"))
+    candidates = group_links(posts, _matching_members, LIST_BLOCK, "lists", _by_next_coordinate)
     clusters = connected_components(candidates, "clusters")
-    clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
-    clusters = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).distinct()
-    sizes = members.select("doc_id", "n_shingles").join(clusters, "doc_id")
-    blocks = sizes.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / CLUSTER_BLOCK).alias("pieces"))
-    clusters = written(clusters.join(blocks, "cluster"), "clusters")
+    clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component")).distinct()
+    clusters = written(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "clusters")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    units = _in_blocks(texts.join(small_side(clusters), "doc_id"), "cluster", F.col("pieces"))
-    units = units.select("unit", "doc_id", "text").repartition("unit").sortWithinPartitions("unit")
-    confirmed = map_batches(units, _confirm(percent), links_schema)
-    components = connected_components(confirmed).withColumnRenamed("node", "representative")
+    texts = texts.join(small_side(clusters), "doc_id").select("group", "doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("weight"), "text")
+    confirmed = group_links(texts, _confirmed_members(percent), CLUSTER_BLOCK, "texts")
+    components = connected_components(confirmed.unionByName(repeated)).withColumnRenamed("node", "representative")
 
     class_of = classes.join(components, "representative", "left").select(
         *prints, F.coalesce("component", "representative").alias("component")
