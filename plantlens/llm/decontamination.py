@@ -7,12 +7,14 @@ length, for longer words are rarer. Document words are joined with the
 windows' rarest words; the place of the word in the window gives where the
 window would have to start, which drops starts before or ends after the text,
 and the words there are compared with the whole window.
+
+The windows of a usual benchmark are broadcast, so documents stay where they
+are. Those of a very large one are joined by a shuffle on the word, for which
+each document word takes along the words around it.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from plantlens.llm.tables import written
 
 WINDOW = 13
 
-#: Windows broadcast at a time; more windows take more passes over the documents.
-WINDOWS_PER_PASS = 200_000
+#: Up to this many windows are broadcast; more are joined by a shuffle. Both ways give the same result.
+BROADCAST_WINDOWS = 200_000
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -53,6 +55,24 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda total: total["n"])
 
 
+def _occurrences(texts: DataFrame, windows: DataFrame, few: bool) -> DataFrame:
+    """Where windows occur in texts: doc_id, print, window, start and end."""
+    parts = windows.select("window", "passage", "length", F.lower("key").alias("key"), "place")
+    posts = texts.select("doc_id", "print", "words", F.posexplode_outer("words").alias("at", "word")).withColumn("key", F.lower("word"))
+    skipped = F.lit(0)
+    if few:
+        parts = F.broadcast(parts)
+    else:
+        # A window with this word can't reach further than its length to either side.
+        skipped = F.greatest(F.col("at") - (WINDOW - 1), F.lit(0))
+        posts = posts.where("key is not null").withColumn("words", F.slice("words", skipped + 1, F.col("at") + WINDOW - skipped))
+    start = F.col("at") - F.col("place")
+    own = start - skipped
+    here = lower_ascii(F.concat_ws(" ", F.slice("words", F.greatest(own + 1, F.lit(1)), F.col("length"))))
+    fits = (own >= 0) & (own + F.col("length") <= F.size("words")) & (here == F.col("passage"))
+    return posts.join(parts, "key").where(fits).select("doc_id", "print", "window", start.alias("start"), (start + F.col("length")).alias("end"))
+
+
 def _with(rows: DataFrame, more: DataFrame) -> DataFrame:
     """``rows`` with the columns of ``more`` for the same text, null where it has none."""
     more = more.withColumnsRenamed({"doc_id": "other_id", "print": "other_print"})
@@ -73,22 +93,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 5) -> Da
     but aren't listed.
     """
     windows = written(benchmark_windows(benchmark), "benchmark-windows")
-    passes = max(1, math.ceil(windows.count() / WINDOWS_PER_PASS))
     # Texts are told apart by their hash, for rows may repeat a doc_id.
     texts = docs.select("doc_id", F.xxhash64("text").alias("print"), words_of("text").alias("words"))
-    found = None
-    for k in range(passes):
-        part = windows.where(F.pmod("window", F.lit(passes)) == k).select("window", "passage", "length", F.lower("key").alias("key"), "place")
-        start = F.col("at") - F.col("place")
-        here = lower_ascii(F.concat_ws(" ", F.slice("words", F.greatest(start + 1, F.lit(1)), F.col("length"))))
-        hits = (
-            texts.select("doc_id", "print", "words", F.posexplode_outer("words").alias("at", "word"))
-            .withColumn("key", F.lower("word"))
-            .join(F.broadcast(part), "key")
-            .where((start >= 0) & (start + F.col("length") <= F.size("words")) & (here == F.col("passage")))
-            .select("doc_id", "print", "window", start.alias("start"), (start + F.col("length")).alias("end"))
-        )
-        found = hits if found is None else found.unionByName(hits)
+    found = _occurrences(texts, windows, windows.count() <= BROADCAST_WINDOWS)
     found = written(found, "benchmark-hits")
 
     row = ["doc_id", "print"]

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plantlens.llm import decontamination
 from plantlens.llm.chat_windows import chat_windows, read_chat_windows
 from plantlens.llm.components import connected_components
 from plantlens.llm.decontamination import contamination
@@ -146,7 +147,9 @@ def test_licenses(spark, docs, none):
     assert license_scan(none).count() == 0
 
 
-def test_contamination_matches_window_search(spark, docs, texts, none):
+@pytest.mark.parametrize("broadcast", [200_000, 0])
+def test_contamination_matches_window_search(spark, docs, texts, none, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast)
     items = {1: texts[30][:300], 2: "one", 3: None, 4: " ".join(texts[40].split()[500:520]), 5: texts[30][:300]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
 
