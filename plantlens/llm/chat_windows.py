@@ -6,7 +6,7 @@ marker and are restored exactly.
 
 Prefix sums of turn tokens tell how far a window reaches: it takes turns as
 long as they fit ``budget``. A window after the first repeats the system turn
-and up to ``HISTORY_TURNS`` turns before it, if they fit the history's share.
+and a few turns before it, if they fit the history's share.
 The loss mask covers the texts of assistant turns that are new in the window,
 so each is a target once.
 """
@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HISTORY_TURNS = 2
-
 
 def _escape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
@@ -36,14 +34,16 @@ def _numbered_turns(turns: DataFrame) -> DataFrame:
     return turns.withColumn("place", F.count("*").over(order).cast("int") - 1).withColumn("before", F.sum("tokens").over(order) - F.col("tokens"))
 
 
-def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, history_turns: int = 2) -> DataFrame:
     """Training windows of all conversations.
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored. Returns conv_id, window (from 0), n_repeated (turns repeated from
     earlier windows, at its start), text, and loss_spans (start and length in
     characters). Tokens are words and a turn's markers. Turns are never cut:
-    one longer than the budget has a window of its own. Turns with equal
+    one longer than the budget has a window of its own. A window repeats up to
+    ``history_turns`` turns of together up to ``history`` tokens, and the system
+    turn unless that alone is over the budget. Turns with equal
     ``turn`` are ordered by role and text; repeated rows are turns of their
     own. A null role or text is empty; rows without conv_id are one
     conversation.
@@ -51,13 +51,13 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> Da
     turn = F.struct("place", "role", "text", "tokens", "before")
     convs = _numbered_turns(turns).groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     n, first = F.size("turns"), F.element_at("turns", 1)
-    convs = convs.withColumn("system", F.when(first["role"] == "system", 1).otherwise(0))
+    convs = convs.withColumn("system", F.when((first["role"] == "system") & (first["tokens"] <= budget), 1).otherwise(0))
     system_tokens = F.when(F.col("system") == 1, first["tokens"]).otherwise(F.lit(0).cast("long"))
 
     def repeated(at: Column, before: Column) -> Column:
         """How many turns before place ``at`` a window starting there repeats."""
         fits = F.filter(
-            F.sequence(F.lit(1), F.lit(HISTORY_TURNS)),
+            F.slice(F.sequence(F.lit(0), F.lit(history_turns)), 2, history_turns),
             lambda k: (at - k >= F.col("system")) & (before - F.get("turns", F.greatest(at - k, F.lit(0)))["before"] <= history),
         )
         return F.size(fits)
