@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 from plantlens.llm.tables import written
 
 
-def _towards_least(pairs: DataFrame) -> DataFrame:
-    """For every (node, near) pair, the smallest neighbour of its node, or the node if smaller."""
-    least = pairs.groupBy("node").agg(F.min("near").alias("least"))
-    return pairs.join(least, "node").withColumn("least", F.least("least", "node"))
+#: A node with more than one in this many of all pairs is joined by broadcast; there are fewer than this many.
+HUBS = 1000
+
+
+def _towards_least(pairs: DataFrame, n_pairs: int) -> DataFrame:
+    """For every distinct (node, near) pair, the smallest neighbour of its node, or the node if smaller.
+
+    ``n_pairs`` is at least the number of pairs. A hub of many pairs gets its
+    neighbour where the pairs lie; the pairs are then dealt out by their other end.
+    """
+    least = pairs.groupBy("node").agg(F.min("near").alias("least"), F.count("*").alias("degree"))
+    is_hub = F.col("degree") > n_pairs / HUBS
+    hubs = F.broadcast(least.where(is_hub).select("node", F.col("least").alias("hub_least")))
+    others = least.where(~is_hub).select(F.col("node").alias("key"), "least")
+    keyed = pairs.join(hubs, "node", "left").withColumn("key", F.when(F.col("hub_least").isNull(), F.col("node")).otherwise(F.col("near")))
+    return keyed.join(others, "key", "left").select("node", "near", F.least("node", F.coalesce("hub_least", "least")).alias("least"))
 
 
 def connected_components(links: DataFrame, label: str = "components") -> DataFrame:
@@ -27,10 +39,11 @@ def connected_components(links: DataFrame, label: str = "components") -> DataFra
     a, b = F.col("a"), F.col("b")
     links = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
     links, before = written(links, label), None
+    n_links = links.count()
     while True:
         both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
-        large = _towards_least(both).where("near > node").select(F.col("near").alias("node"), F.col("least").alias("near"))
-        small = _towards_least(large.distinct())
+        large = _towards_least(both, 2 * n_links).where("near > node").select(F.col("near").alias("node"), F.col("least").alias("near"))
+        small = _towards_least(large.distinct(), 2 * n_links)
         stars = small.select("node", F.col("least").alias("near")).unionByName(
             small.where("near > least").select(F.col("near").alias("node"), F.col("least").alias("near"))
         )
@@ -38,4 +51,4 @@ def connected_components(links: DataFrame, label: str = "components") -> DataFra
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select("node", F.col("near").alias("component"))
-        before = now
+        before, n_links = now, now[0]
