@@ -219,6 +219,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = usable.join(representatives, "doc_id", "left_semi")
     posts = members.select(F.posexplode("posted").alias("last", "group"), "doc_id", F.lit(1).cast("long").alias("weight"), "signature")
     posts = posts.select("group", "doc_id", "weight", "signature", "last", F.lit(1).alias("depth"))
+    posts = written(posts, "posts")
     candidates = group_links(posts, _matching_members, LIST_BLOCK, "lists", _by_next_coordinate)
     clusters = connected_components(candidates, "clusters")
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component")).distinct()
