@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantlens.functions.columns import calendar_day
+from plantlens.functions.columns import MICROS_PER_HOUR, calendar_day
 from plantlens.operators.intervals import from_micros, to_micros
 from plantlens.operators.quantiles import interpolated_stats
 from plantlens.plans.loads import load_measurements, load_runs
 from plantlens.plans.orders import daily_order_intake
 from plantlens.sources.schemas import AUFTRAG, MEASUREMENTS, PRODUKTION
 from plantlens.streaming.recompute import (
+    BATCH_COL,
     PartitionedOutput,
     RecomputeSink,
     compact_stage,
@@ -43,6 +44,7 @@ def _paths(state_root: str) -> dict[str, str]:
         "intake": f"{root}/intake",
         "machine_counts": f"{root}/machine_counts",
         "hourly": f"{root}/hourly",
+        "open_hours": f"{root}/open_hours",
     }
 
 
@@ -288,44 +290,41 @@ def hourly_stats_watermarked(
 ) -> None:
     """Hourly per-sensor counts and means, each hour closed once the watermark passes it.
 
-    Readings later than ``lateness_hours`` behind the newest reading seen are
-    dropped; exact repeats within the allowance count once. Because the
-    de-duplication and the aggregation are chained stateful steps, Spark
-    judges lateness against the watermark of the previous micro-batch, so a
-    row is dropped from the batch after the one that moved the watermark past
-    it. State for an hour
-    is freed when the hour closes, so state stays bounded on an endless
-    stream. Closed hours are appended to a Parquet table.
+    The watermark is ``lateness_hours`` behind the newest reading seen.
+    Readings that earlier batches' watermark has reached are dropped; exact
+    repeats within the allowance count once. Each batch appends the hours it
+    closes to a Parquet table and hands the distinct readings of open hours to
+    the next, so what is kept stays bounded on an endless stream, and hours
+    that begin and end within a batch are never kept at all. Both are written
+    under the batch's number: a batch replayed after a failure replaces its own.
     """
     paths = _paths(state_root)
-    readings = table_stream(spark, folder, MEASUREMENTS, file_glob, max_files_per_batch)
     ts = F.col("timestamp")
-    # Watermarks need a zoned timestamp: the wall time is read as a UTC
-    # instant through its epoch microseconds, independent of the session zone.
-    hourly = (
-        readings.where(ts.isNotNull())
-        .withColumn("_event", F.timestamp_micros(to_micros(ts)))
-        .withWatermark("_event", f"{lateness_hours} hours")
-        .dropDuplicates([*READING_COLUMNS, "_event"])
-        .groupBy(F.window("_event", "1 hour").alias("w"), "data_source", "address")
-        .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("avg_value"))
-        .select(
-            from_micros(F.unix_micros(F.col("w.start"))).alias("window_start"),
-            "data_source",
-            "address",
-            "count",
-            "avg_value",
-        )
-    )
-    query = (
-        hourly.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", paths["hourly"])
-        .option("checkpointLocation", paths["checkpoint"])
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def newest(rows: DataFrame) -> int | None:
+        return rows.agg(F.max(to_micros(ts))).first()[0]
+
+    def close_hours(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.select(*READING_COLUMNS).where(ts.isNotNull())
+        latest = newest(rows)
+        if batch_id:
+            kept = session.read.schema(MEASUREMENTS).parquet(f"{paths['open_hours']}/{batch_id - 1}").select(*READING_COLUMNS)
+            # The newest reading's hour is always open, so the kept readings tell the watermark.
+            before = newest(kept)
+            if before is not None:
+                rows = rows.where(to_micros(ts) > before - lateness_hours * MICROS_PER_HOUR).unionByName(kept)
+                latest = max(before, latest if latest is not None else before)
+        watermark = F.lit(None if latest is None else latest - lateness_hours * MICROS_PER_HOUR).cast("long")
+        hour = to_micros(ts) - F.pmod(to_micros(ts), F.lit(MICROS_PER_HOUR))
+        is_closed = hour + MICROS_PER_HOUR <= watermark
+        rows.where(~is_closed).distinct().write.mode("overwrite").parquet(f"{paths['open_hours']}/{batch_id}")
+        closed = rows.where(is_closed).distinct().groupBy(from_micros(hour).alias("window_start"), "data_source", "address")
+        closed = closed.agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("avg_value"))
+        closed.write.mode("overwrite").parquet(f"{paths['hourly']}/{BATCH_COL}={batch_id}")
+
+    readings = table_stream(spark, folder, MEASUREMENTS, file_glob, max_files_per_batch)
+    run_to_completion(readings, close_hours, paths["checkpoint"])
 
 
 def read_hourly_stats(spark: SparkSession, state_root: str) -> DataFrame:
@@ -338,7 +337,7 @@ def read_hourly_stats(spark: SparkSession, state_root: str) -> DataFrame:
             T.StructField("avg_value", T.DoubleType()),
         ]
     )
-    return spark.read.schema(schema).parquet(_paths(state_root)["hourly"])
+    return spark.read.schema(schema).parquet(_paths(state_root)["hourly"]).select(schema.fieldNames())
 
 
 __all__ = [

@@ -168,6 +168,27 @@ def test_watermark_counts_late_rows_within_the_allowance_and_drops_later_ones(sp
     assert 15 not in got  # still open: the watermark has not passed it
 
 
+def test_only_readings_of_open_hours_are_kept_between_batches(spark, tmp_path):
+    """Readings made up for the test: two days in the first file, then a repeat, a late reading and a new day."""
+    import datetime as dt
+
+    from plantlens.sources.schemas import SCHEMAS
+
+    start = dt.datetime(2025, 3, 1)
+    first = [("1", None, start + dt.timedelta(minutes=10 * k), k) for k in range(288)]
+    files = [first, [first[-1], ("1", None, start, 500)], [("1", None, start + dt.timedelta(days=3), 1)]]
+    state = str(tmp_path / "state")
+    for k, rows in enumerate(files):
+        spark.createDataFrame([dict(zip(jobs.READING_COLUMNS, row)) for row in rows], SCHEMAS["measurements"]).coalesce(1).write.parquet(str(tmp_path / f"file-{k}"))
+        (tmp_path / "in").mkdir(exist_ok=True)
+        os.link(next((tmp_path / f"file-{k}").glob("part-*.parquet")), tmp_path / "in" / f"r-{k}.parquet")
+        jobs.hourly_stats_watermarked(spark, str(tmp_path / "in"), "r-*.parquet", state, lateness_hours=2)
+    got = {r.window_start: (r["count"], r.avg_value) for r in jobs.read_hourly_stats(spark, state).collect()}
+    assert got == {start + dt.timedelta(hours=h): (6, 6 * h + 2.5) for h in range(48)}
+    kept = [spark.read.parquet(f"{state}/open_hours/{k}").count() for k in range(3)]
+    assert kept == [18, 18, 1]  # three open hours, the newest reading at 23:50
+
+
 def test_compacting_the_stage_between_runs_changes_no_result(spark, tmp_path):
     root = scale_dir("odd")
     sensors = read_table(spark, root, "sensor_definitions")
