@@ -8,6 +8,10 @@ readings is replaced on its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +33,8 @@ VALUE_COUNTS = T.StructType(
     ]
 )
 
+WINDOW_STATS = "day date, data_source string, address string, count long, avg_value double, median double, first_quartile double"
+
 # Reference SQL (DuckDB dialect); the tests compare the job with it.
 SENSOR_TRAILING_STATS_SQL = """
 WITH r AS (SELECT DISTINCT *, CAST("timestamp" AS DATE) AS day FROM measurements WHERE "timestamp" IS NOT NULL),
@@ -78,26 +84,49 @@ def period_stats(counts: DataFrame, first_day: str, last_day: str) -> DataFrame:
     return _with_quantiles(chosen.groupBy(*SENSOR).agg(*_stats(F.col("readings"))), SENSOR)
 
 
+def _window_stats(days: int) -> Callable[[pa.Table], pa.Table]:
+    """Statistics of all windows that end in one block of a sensor, from its rows sorted once by value."""
+
+    def solve(rows: pa.Table) -> pa.Table:
+        number, readings = rows["_number"].to_numpy(), rows["readings"].to_numpy()
+        ends = np.unique(number[number // days == rows["_block"][0].as_py()])
+        present = rows["value"].is_valid().to_numpy()
+        order = np.flatnonzero(present)[np.argsort(rows["value"].drop_null().to_numpy(), kind="stable")]
+        values, numbers, times = rows["value"].take(order).to_numpy().astype(np.int64), number[order], readings[order]
+        found = []
+        for end in ends:
+            count = int(readings[(number > end - days) & (number <= end)].sum())
+            own = np.where((numbers > end - days) & (numbers <= end), times, 0)
+            upto = np.cumsum(own)
+            n = int(upto[-1]) if len(upto) else 0
+            if not n:
+                found.append((count, None, None, None))
+                continue
+            ranks = np.array([0.5, 0.25]) * (n - 1)
+            low, high = (values[np.searchsorted(upto, rank, side="right")] for rank in (np.floor(ranks), np.ceil(ranks)))
+            quantiles = np.where(low == high, low, (np.ceil(ranks) - ranks) * low + (ranks - np.floor(ranks)) * high)
+            found.append((count, int(values @ own) / n, *quantiles.tolist()))
+        count, *others = zip(*found) if found else [()] * 4
+        window = {"day": pa.array(ends.astype(np.int32)).cast(pa.date32())} | {name: pa.repeat(rows[name][0], len(ends)) for name in SENSOR}
+        stats = {name: pa.array(column, pa.float64()) for name, column in zip(("avg_value", "median", "first_quartile"), others)}
+        return pa.table(window | {"count": pa.array(count, pa.int64())} | stats)
+
+    return solve
+
+
 def trailing_stats(counts: DataFrame, days: int = 30) -> DataFrame:
     """The same statistics per sensor and day with readings, over that day and the ``days - 1`` before it.
 
     Days are cut into blocks of ``days``. A day's counts serve windows that end
     in its own block or the next, so they are shuffled twice, not once for
-    each window, and every window is put together within its block.
+    each window. A task holds the counts of one sensor and two blocks at a
+    time, at most one for each of its days and values.
     """
     number = F.datediff("day", F.lit("1970-01-01").cast("date"))
     own = F.floor(number / F.lit(days))
     placed = counts.withColumn("_number", number).withColumn("_block", F.explode(F.array(own, own + 1)))
-    placed = placed.repartition(*SENSOR, "_block")
-    first = F.greatest("_number", F.col("_block") * days)
-    last = F.least(F.col("_number") + days - 1, (F.col("_block") + 1) * days - 1)
-    ends = placed.where(first <= last).withColumn("_end", F.explode(F.sequence(first, last)))
-    today = F.when(F.col("_end") == F.col("_number"), F.col("readings"))
-    keys = [*SENSOR, "_block", "_end"]
-    values = ends.groupBy(*keys, "value").agg(F.sum("readings").alias("readings"), F.sum(today).alias("_today"))
-    windows = values.groupBy(*keys).agg(*_stats(F.col("readings")), F.sum("_today").alias("_today")).where("_today > 0")
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("_end").cast("int"))
-    return _with_quantiles(windows.withColumn("day", day), ["day", *SENSOR])
+    placed = placed.select(*SENSOR, "_block", "_number", "value", "readings")
+    return placed.groupBy(*SENSOR, "_block").applyInArrow(_window_stats(days), WINDOW_STATS)
 
 
 def sensor_trailing_stats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 from conftest import assert_same_rows, duck_rows, scale_dir, spark_rows
@@ -48,6 +49,21 @@ def test_windows_cross_blocks_and_days_without_readings(spark):
     assert found == {r[4]: sum(o[3] for o in rows if 0 <= (r[4] - o[4]).days < 4) for r in rows}
 
 
+def test_counts_are_shuffled_for_two_blocks_not_for_each_window(spark):
+    """However long the windows are, a count goes to two blocks and every window keeps its exact statistics."""
+    day = lambda k: dt.date(1970, 1, 1) + dt.timedelta(days=k)
+    rows = [("a", None, k % 5 if k % 3 else None, 1, day(k)) for k in range(0, 3000, 7)]
+    stats = V.trailing_stats(spark.createDataFrame(rows, V.VALUE_COUNTS), 1000)
+    assert stats._jdf.queryExecution().optimizedPlan().toString().count("Generate") == 1
+    found = {row.day: row for row in stats.collect()}
+    assert len(found) == len(rows)
+    for end in (rows[0][4], rows[200][4], rows[-1][4]):
+        window = [r[2] for r in rows if 0 <= (end - r[4]).days < 1000]
+        present = [v for v in window if v is not None]
+        assert found[end]["count"] == len(window)
+        assert found[end].median == (statistics.median(present) if present else None)
+
+
 def test_generated_readings_go_to_every_sensor_with_their_address(spark):
     sensors = spark.createDataFrame([("1", "a"), ("1", "b"), ("2", "a"), ("2", "a"), ("03", "a")], SCHEMAS["sensor_definitions"])
     rows = G.generate_addressed_measurements(sensors, 3000, 3).collect()
