@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from plantlens.llm import ngram_join
+from plantlens.llm.group_links import group_links
 from plantlens.llm.ngram_join import ngram_links
+from plantlens.llm.text_arrays import runs
 
 SCHEMA = "doc_id long, text string, size int, group string"
 
@@ -62,6 +66,7 @@ def rows() -> list[tuple[int | None, str | None]]:
 def test_groups_match_all_pairs(spark, rows, limits, percent, monkeypatch):
     if limits:  # nearly every list and cluster is dealt into blocks
         monkeypatch.setattr(ngram_join, "LIST_LIMIT", limits[0])
+        monkeypatch.setattr(ngram_join, "SKETCH_LIMIT", limits[0])
         monkeypatch.setattr(ngram_join, "CLUSTER_LIMIT", limits[1] // 6)
     docs = spark.createDataFrame([(k, text, 1, None) for k, text in rows], SCHEMA).repartition(5)
     found = ngram_links(docs, percent).collect()
@@ -74,3 +79,33 @@ def test_groups_match_all_pairs(spark, rows, limits, percent, monkeypatch):
 
 def test_no_rows(spark):
     assert ngram_links(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+@pytest.fixture
+def compared(monkeypatch) -> dict[str, int]:
+    """The number of rows that each step compares."""
+    found = {}
+
+    def counted(rows, solve, limit, label):
+        found[label] = rows.count()
+        return group_links(rows, solve, limit, label)
+
+    monkeypatch.setattr(ngram_join, "group_links", counted)
+    return found
+
+
+def test_only_ngrams_in_several_texts_are_compared(spark, compared):
+    texts = [" ".join(prose(900 + k, 300)) for k in range(20)]
+    docs = spark.createDataFrame([(k, text, 1, None) for k, text in enumerate([*texts, texts[0] + " more"])], SCHEMA)
+    assert sorted(row["component_id"] for row in ngram_links(docs).collect()) == [0, *range(20)]
+    assert 0 < compared["ngram-lists"] <= 2 * 61  # both prefixes of the one pair, not those of all texts
+    assert compared["ngram-texts"] == 2
+
+
+def test_fine_ranges_tell_long_texts_apart():
+    ((_, _, texts),) = runs(pa.array([" ".join(prose(1, 300) + prose(950 + k, 3000)) for k in range(2)]))
+    hashes, bounds = ngram_join.ngram_sets(texts)
+    size = np.diff(bounds).astype(np.int64)
+    for n, first in ((ngram_join.RANGES, [0, 0]), (ngram_join.FINE_RANGES, [0, 1])):
+        batch = pa.record_batch({"size": size, "left": size, "ranges": ngram_join._range_counts(hashes, bounds, n)})
+        assert ngram_join._similar_members(80, n)(batch, np.array([0, 2])).tolist() == first
