sensor_regular_series: readings move to their step once

Symptom: an even series over 9.1 million readings (0.07 GB) wrote 720 MB of shuffle, ten times its input.
Evidence: distinct readings were shuffled again for the mean at one time and again for the ends of each 15-minute step; 2.7 million empty instants were shuffled as well.
Fix: distinct readings are dealt out once by sensor and step, where means and ends need no further shuffle. Instants are made after the last shuffle, between neighbouring steps, and steps are matched by week, not by day, so fewer are copied to two places.
Effect: at 1 GB of input CPU 1330 -> 1164 s, shuffle 7.79 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 805 -> 705 MB; at 6 GB of input CPU 9313 -> 5525 s, shuffle 49.43 -> 30.42 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.29 GB, longest task 69 -> 18 s, peak JVM execution memory of a task 706 -> 706 MB; with hot keys, at 1 GB of input CPU 1573 -> 1163 s, shuffle 7.06 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 973 -> 671 MB.

@@ -86,10 +86,11 @@ def sensor_regular_series(
     of one sensor at one time count as their mean.
 
     Of all readings within a step only the first and the last can be next to
-    an instant, so these are taken by a partial aggregate. Steps are then
-    matched day by day: a reading further away than the longest gap can't
-    matter, so each day also gets the steps around it within that gap, and no
-    task sees more of a sensor than that.
+    an instant. Distinct readings are dealt out once by sensor and step to find
+    these. Steps are then matched week by week: a reading further away than the
+    longest gap can't matter, so each week also gets the steps around it within
+    that gap, and no task sees more of a sensor than that. Instants are only
+    made there, between each step with readings and the next.
     """
     sensors = defined_sensors(sensor_definitions)
     step, gap = step_minutes * MICROS_PER_MINUTE, longest_gap_hours * MICROS_PER_HOUR
@@ -101,32 +102,36 @@ def sensor_regular_series(
         (F.col("timestamp") >= ts_literal(start) - F.expr(f"INTERVAL {longest_gap_hours} HOURS"))
         & (F.col("timestamp") <= ts_literal(end) + F.expr(f"INTERVAL {longest_gap_hours} HOURS"))
     )
-    points = near.distinct().groupBy(*SENSOR, (wall_micros("timestamp") - origin).alias("t")).agg(F.avg("value").alias("v"))
-    point = F.struct("t", "v")
-    steps = points.groupBy(*SENSOR, F.floor(F.col("t") / step).alias("step")).agg(F.min(point).alias("first"), F.max(point).alias("last"))
-
-    per_day = MICROS_PER_DAY // step
-
-    def day(step_number: Column) -> Column:
-        return F.floor(step_number / F.lit(per_day))
-
-    days = F.array_distinct(F.array(day(F.col("step") - around), day(F.col("step")), day(F.col("step") + around)))
-    spread = steps.join(sensors, SENSOR, "left_semi").select(*SENSOR, F.explode(days).alias("day"), "step", "first", "last", F.lit(False).alias("asked"))
-
+    known = near.distinct().join(sensors, SENSOR, "left_semi").select(*SENSOR, (wall_micros("timestamp") - origin).alias("t"), "value")
+    # Dealt out after distinct(), so copies of one reading don't pile up; the mean and both ends of a step need no other shuffle.
+    dealt = known.withColumn("step", F.floor(F.col("t") / step)).repartition(*SENSOR, "step")
+    point = F.struct("t", F.avg("value").over(Window.partitionBy(*SENSOR, "step", "t")).alias("v"))
+    ends = dealt.select(*SENSOR, "step", point.alias("point")).groupBy(*SENSOR, "step").agg(F.min("point").alias("first"), F.max("point").alias("last"))
+    steps = ends.select(*SENSOR, "step", *(F.col(side)[c].alias(f"{side}_{c}") for side in ("first", "last") for c in ("t", "v")))
+
+    per_week = 7 * MICROS_PER_DAY // step
     last_step = F.floor((wall_micros(ts_literal(end)) - origin) / step)
-    grid = sensors.select(*SENSOR, F.explode(F.sequence(F.lit(0).cast("long"), day(last_step))).alias("day"))
-    grid = grid.select(*SENSOR, "day", F.explode(F.sequence(F.col("day") * per_day, F.least(last_step, (F.col("day") + 1) * per_day - 1))).alias("step"))
-    kind = steps.schema["first"].dataType
-    nothing = F.lit(None).cast(kind)
-    asked = grid.select("*", nothing.alias("first"), nothing.alias("last"), F.lit(True).alias("asked"))
-
-    own = Window.partitionBy(*SENSOR, "day")
-    before = F.max("last").over(own.orderBy("step").rangeBetween(Window.unboundedPreceding, -1))
-    after = F.min("first").over(own.orderBy(F.desc("step")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    met = asked.unionByName(spread).select("*", before.alias("before"), after.alias("after")).where("asked")
-    at, b, a = F.col("step") * step, F.col("before"), F.col("after")
-    between = b["v"] + (a["v"] - b["v"]) * (at - b["t"]) / (a["t"] - b["t"])
-    value = F.when(a["t"] == at, a["v"]).when(a["t"] - b["t"] <= gap, between)
+
+    def week(step_number: Column) -> Column:
+        return F.floor(step_number / F.lit(per_week))
+
+    weeks = F.sequence(F.greatest(week(F.col("step") - around), F.lit(0)), F.least(week(F.col("step") + around), week(last_step)))
+    spread = steps.select("*", F.explode(weeks).alias("week"))
+    # Each week of a sensor opens with a step without readings, before all others.
+    opening = sensors.select(*SENSOR, F.explode(F.sequence(F.lit(0).cast("long"), week(last_step))).alias("week"))
+    opening = opening.withColumn("step", F.col("week") * per_week - around - 1)
+
+    own = Window.partitionBy(*SENSOR, "week").orderBy("step")
+    following = [F.lead(c).over(own).alias(f"next_{c}") for c in ("step", "first_t", "first_v")]
+    pairs = spread.unionByName(opening, allowMissingColumns=True).select("*", *following)
+    # The instants after this step's start, up to the next step's; least() skips the null that follows the last step.
+    pairs = pairs.withColumn("from", F.greatest(F.col("step") + 1, F.col("week") * per_week))
+    pairs = pairs.withColumn("to", F.least("next_step", (F.col("week") + 1) * per_week - 1, last_step)).where(F.col("from") <= F.col("to"))
+    met = pairs.select("*", F.explode(F.sequence("from", "to")).alias("k"))
+    at = F.col("k") * step
+    t0, v0, t1, v1 = (F.col(c) for c in ("last_t", "last_v", "next_first_t", "next_first_v"))
+    between = v0 + (v1 - v0) * (at - t0) / (t1 - t0)
+    value = F.when(t1 == at, v1).when(t1 - t0 <= gap, between)
     return met.select(from_wall_micros(origin + at).alias("instant"), *SENSOR, value.alias("value"))
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from conftest import assert_same_rows, duck_rows, scale_dir, spark_rows
+from pyspark.sql import functions as F
 
 from plantlens.plans import sensor_courses as C
 from plantlens.sources.schemas import SCHEMAS
@@ -40,6 +41,29 @@ def test_series_between_readings_and_across_midnight(spark):
     assert all(row["value"] is None for row in found if row["data_source"] == "idle")
 
 
+def test_series_across_weeks_with_repeats_and_unlisted_sensors(spark):
+    at = lambda day, hour, minute=0: dt.datetime(2025, 1, day, hour, minute)
+    rows = [
+        ("a", at(7, 22), 10), ("a", at(8, 2), 50), ("a", at(8, 5), 6), ("a", at(8, 5), 9), ("a", at(8, 5), 9), ("a", at(8, 5), 12),
+        ("a", at(15, 1), 7), ("unlisted", at(8, 1), 3), (None, at(8, 1), 4),
+    ]
+    sensors = spark.createDataFrame([("1", "a"), ("1", None)], "address string, data_source string")
+    found = C.sensor_regular_series(readings(spark, rows), sensors, "2025-01-01 00:00:00", "2025-01-15 01:00:00").collect()
+    assert len(found) == len({(row["data_source"], row["instant"]) for row in found}) == 2 * (14 * 96 + 5)
+    value = {row["instant"]: row["value"] for row in found if row["data_source"] == "a"}
+    assert value[at(7, 21, 45)] is None and value[at(7, 23)] == 20 and value[at(8, 0)] == 30 and value[at(8, 1)] == 40
+    assert value[at(8, 5)] == 9 and value[at(8, 5, 15)] is None and value[at(15, 0, 45)] is None and value[at(15, 1)] == 7
+    assert all(row["value"] is None for row in found if row["data_source"] is None)
+
+
+def test_series_moves_readings_to_their_step_once(spark):
+    sensors = spark.createDataFrame([("1", "a")], SCHEMAS["sensor_definitions"])
+    series = C.sensor_regular_series(readings(spark, [("a", dt.datetime(2025, 1, 1), 1)]), F.broadcast(sensors))
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    # Distinct readings, steps and weeks, and the sensor list for each of its two uses.
+    assert plan.count("Exchange hashpartitioning") <= 5
+
+
 def test_unusual_readings_by_hand(spark):
     at = lambda minute, hour=5: dt.datetime(2025, 1, 1, hour, minute)
     rows = [(None, at(k), value) for k, value in enumerate([10, 10, 12, 14, 40])] + [(None, at(4), 40), ("a", at(9), 40), (None, at(0, 6), 40)]
